@@ -1,0 +1 @@
+"""Structured Streaming jobs over trip files arriving in a folder."""
