@@ -10,5 +10,6 @@ from zonecast.functions.time import (
 )
 from zonecast.functions.predicates import (
     clean_trip_condition,
+    clean_trip_filter,
     valid_amount,
 )

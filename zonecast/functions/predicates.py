@@ -33,8 +33,17 @@ def rule_flags() -> dict[str, Column]:
     }
 
 
-def clean_trip_condition() -> Column:
-    """True for rows that pass every cleaning rule (never null)."""
+def clean_trip_filter() -> Column:
+    """The cleaning rule as a plain conjunction, for ``where``.
+
+    Null counts as failing in a filter, so no null guard is needed, and each
+    conjunct stays visible to Parquet filter pushdown.
+    """
     conds = [F.col("tpep_pickup_datetime").isNotNull(), F.col("PULocationID").isNotNull()]
     conds += [(F.col(c) >= 0) & ~F.isnan(F.col(c)) for c in AMOUNT_COLUMNS]
-    return F.coalesce(reduce(lambda a, b: a & b, conds), F.lit(False))
+    return reduce(lambda a, b: a & b, conds)
+
+
+def clean_trip_condition() -> Column:
+    """True for rows that pass every cleaning rule, false otherwise (never null)."""
+    return F.coalesce(clean_trip_filter(), F.lit(False))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.predicates import clean_trip_condition, rule_flags
+from zonecast.functions.predicates import clean_trip_condition, clean_trip_filter, rule_flags
 from zonecast.functions.time import hour_floor
 from zonecast.schemas import USED_TRIP_COLUMNS
 
@@ -20,7 +20,7 @@ def clean_trips(trips: DataFrame) -> DataFrame:
     drop-off check, and repeated rows are kept as often as they occur.
     """
     return (trips.select(*USED_TRIP_COLUMNS)
-            .where(clean_trip_condition())
+            .where(clean_trip_filter())
             .withColumns({
                 "pickup_zone": F.col("PULocationID").cast("int"),
                 "pickup_hour": hour_floor("tpep_pickup_datetime"),

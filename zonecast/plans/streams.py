@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.config import work_dir
-from zonecast.schemas import MODEL_TABLE_COLUMNS, PANEL_COLUMNS
+from zonecast.schemas import (HOTSPOT_SCHEMA, MODEL_TABLE_COLUMNS, MODEL_TABLE_SCHEMA,
+                              PANEL_COLUMNS, PANEL_SCHEMA)
 from zonecast.streaming import jobs
 from zonecast.streaming.sources import trip_stream
 
@@ -33,19 +34,20 @@ def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = jobs.panel_stream(spark, data_dir, _out(spark, "zone_hour_demand", data_dir),
                              TRIP_GLOB)
-    return spark.read.parquet(sink.panel).select(*PANEL_COLUMNS)
+    return spark.read.schema(PANEL_SCHEMA).parquet(sink.panel).select(*PANEL_COLUMNS)
 
 
 def stream_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = jobs.panel_stream(spark, data_dir, _out(spark, "hotspots", data_dir), TRIP_GLOB,
                              hotspot_table=True)
-    return spark.read.parquet(sink.hotspots).select("rank", "pickup_zone", "avg_hourly_demand")
+    return spark.read.schema(HOTSPOT_SCHEMA).parquet(sink.hotspots)
 
 
 def stream_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = jobs.panel_stream(spark, data_dir, _out(spark, "model_features", data_dir),
                              TRIP_GLOB, feature_table=True)
-    return spark.read.parquet(sink.features).select(*MODEL_TABLE_COLUMNS)
+    return spark.read.schema(MODEL_TABLE_SCHEMA).parquet(sink.features).select(
+        *MODEL_TABLE_COLUMNS)
 
 
 def stream_watermarked_hourly_demand(spark: SparkSession, data_dir: str,
@@ -55,4 +57,5 @@ def stream_watermarked_hourly_demand(spark: SparkSession, data_dir: str,
                                       os.path.join(out, "demand"),
                                       os.path.join(out, "checkpoint"), lateness)
     jobs._run(q)
-    return spark.read.parquet(os.path.join(out, "demand")).select(*PANEL_COLUMNS)
+    return spark.read.schema(PANEL_SCHEMA).parquet(os.path.join(out, "demand")).select(
+        *PANEL_COLUMNS)

@@ -74,6 +74,17 @@ HISTORY_COLUMNS = (
 )
 MODEL_TABLE_COLUMNS = PANEL_COLUMNS + CALENDAR_COLUMNS + HISTORY_COLUMNS
 
+MODEL_TABLE_SCHEMA = T.StructType(
+    list(PANEL_SCHEMA.fields)
+    + [T.StructField(c, T.IntegerType()) for c in CALENDAR_COLUMNS]
+    + [T.StructField(c, T.DoubleType()) for c in HISTORY_COLUMNS])
+
+HOTSPOT_SCHEMA = T.StructType([
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("pickup_zone", T.IntegerType()),
+    T.StructField("avg_hourly_demand", T.DoubleType()),
+])
+
 # Regressors of the count models (an intercept is added by the fit).
 COUNT_FEATURES = (
     "hour", "day_of_week", "month", "is_weekend",
