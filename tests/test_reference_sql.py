@@ -34,6 +34,8 @@ CASES = {
     "naive_forecast_metrics": (relational.naive_forecast_metrics, sql.NAIVE_FORECAST_METRICS_SQL),
     "naive_metrics_by_zone": (relational.naive_metrics_by_zone, sql.NAIVE_METRICS_BY_ZONE_SQL),
     "did_design": (relational.did_design, sql.DID_DESIGN_SQL),
+    "column_profile": (relational.column_profile, sql.COLUMN_PROFILE_SQL),
+    "describe_trips": (relational.describe_trips, sql.DESCRIBE_TRIPS_SQL),
     "stream_zone_hour_demand": (streams.stream_zone_hour_demand, sql.TRIPS_TO_ZONE_HOUR_DEMAND_SQL),
     "stream_model_features": (streams.stream_model_features, sql.BUILD_MODEL_DATA_SQL),
     "stream_hotspots": (streams.stream_hotspots, sql.HOTSPOTS_SQL),

@@ -40,7 +40,7 @@ def build_model_table(spark: SparkSession, trip_paths, panel_path: str,
 
 
 def ingest_trip_files(spark: SparkSession, trip_paths, clean_path: str,
-                      quarantine_path: str, files_per_day: int = 4) -> DataFrame:
+                      quarantine_path: str) -> DataFrame:
     """Clean trips partitioned by pickup date, dropped rows to a quarantine folder.
 
     Both outputs are overwritten through Spark's commit protocol, so a rerun
@@ -48,7 +48,7 @@ def ingest_trip_files(spark: SparkSession, trip_paths, clean_path: str,
     """
     trips = read_trips(spark, trip_paths)
     clean = cleaning.clean_trips(trips).withColumn("pickup_date", F.to_date("pickup_hour"))
-    write_partitioned_by_day(clean, clean_path, "pickup_date", files_per_day)
+    write_partitioned_by_day(clean, clean_path, "pickup_date")
     write_table(cleaning.quarantined_trips(trips), quarantine_path)
     return spark.read.parquet(clean_path).select(*cleaning.CLEAN_TRIP_COLUMNS)
 

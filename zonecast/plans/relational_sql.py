@@ -255,3 +255,54 @@ FROM trip_records
 WHERE PULocationID IS NOT NULL
   AND PULocationID NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
 GROUP BY PULocationID"""
+
+
+# Columns of trip_records in stored order, with their type names.
+TRIP_COLUMN_TYPES = (
+    ("VendorID", "int"), ("tpep_pickup_datetime", "timestamp_ntz"),
+    ("tpep_dropoff_datetime", "timestamp_ntz"), ("passenger_count", "bigint"),
+    ("trip_distance", "double"), ("RatecodeID", "bigint"), ("store_and_fwd_flag", "string"),
+    ("PULocationID", "int"), ("DOLocationID", "int"), ("payment_type", "bigint"),
+    ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"),
+    ("tip_amount", "double"), ("tolls_amount", "double"), ("improvement_surcharge", "double"),
+    ("total_amount", "double"), ("congestion_surcharge", "double"), ("Airport_fee", "double"),
+)
+
+
+def _present_value(name: str, type_name: str) -> str:
+    """The column as a DuckDB double with NaN turned into NULL; times as micros."""
+    if type_name == "timestamp_ntz":
+        return f"CAST(epoch_us({name}) AS DOUBLE)"
+    if type_name == "double":
+        return f"CASE WHEN lower(CAST({name} AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE {name} END"
+    return f"CAST({name} AS DOUBLE)"
+
+
+def _column_profile_sql() -> str:
+    parts = []
+    for i, (name, type_name) in enumerate(TRIP_COLUMN_TYPES):
+        present = (f"count({_present_value(name, type_name)})" if type_name == "double"
+                   else f"count({name})")
+        parts.append(f"SELECT CAST({i + 1} AS INTEGER) AS position, '{name}' AS column_name, "
+                     f"'{type_name}' AS data_type, CAST({present} AS BIGINT) AS non_null, "
+                     f"CAST(count(*) AS BIGINT) AS n_rows FROM trip_records")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _describe_sql() -> str:
+    parts = []
+    for name, type_name in TRIP_COLUMN_TYPES:
+        if type_name == "string":
+            continue
+        v = _present_value(name, type_name)
+        std = "CAST(NULL AS DOUBLE)" if type_name == "timestamp_ntz" else f"stddev_samp({v})"
+        parts.append(
+            f"SELECT '{name}' AS column_name, CAST(count({v}) AS BIGINT) AS count, "
+            f"avg({v}) AS mean, {std} AS std, min({v}) AS min, "
+            f"quantile_cont({v}, 0.25) AS q25, quantile_cont({v}, 0.5) AS q50, "
+            f"quantile_cont({v}, 0.75) AS q75, max({v}) AS max FROM trip_records")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()
+DESCRIBE_TRIPS_SQL = _describe_sql()
