@@ -73,3 +73,31 @@ def zone_series(panel: DataFrame, zone: int = DEFAULT_FORECAST_ZONE) -> DataFram
     return (panel.where(F.col("pickup_zone") == F.lit(zone))
             .select("pickup_zone", "pickup_hour", "demand_count")
             .orderBy("pickup_hour"))
+
+
+def _zone_names(zones: DataFrame) -> DataFrame:
+    """Lookup names with surrounding spaces removed; missing names become 'Unknown'."""
+    clean = lambda c: F.coalesce(F.nullif(F.trim(F.col(c)), F.lit("")), F.lit("Unknown"))
+    return zones.select(F.col("LocationID").cast("int").alias("pickup_zone"),
+                        clean("Borough").alias("borough"), clean("Zone").alias("zone_name"))
+
+
+def borough_hour_demand(panel: DataFrame, zones: DataFrame) -> DataFrame:
+    """Clean trips per borough and pickup hour; ids missing from the lookup count as Unknown.
+
+    The panel is joined to the fixed zone lookup (Spark broadcasts it when its
+    size is under the broadcast threshold) and summed per borough and hour.
+    """
+    named = panel.join(_zone_names(zones), "pickup_zone", "left")
+    return (named.groupBy(F.coalesce("borough", F.lit("Unknown")).alias("borough"), "pickup_hour")
+            .agg(F.sum("demand_count").cast("bigint").alias("demand_count")))
+
+
+def named_top_zones(panel: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
+    """The k busiest zones with their borough and zone name from the lookup."""
+    top = top_zones(panel, k)
+    return (top.join(F.broadcast(_zone_names(zones)), "pickup_zone", "left")
+            .select("rank", "pickup_zone",
+                    F.coalesce("borough", F.lit("Unknown")).alias("borough"),
+                    F.coalesce("zone_name", F.lit("Unknown")).alias("zone_name"),
+                    "total_demand"))

@@ -172,6 +172,14 @@ def naive_metrics_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
         "pickup_zone", "model", "mae", "rmse", "n_test")
 
 
+def borough_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.borough_hour_demand(common.panel(spark, data_dir), common.zones(spark, data_dir))
+
+
+def named_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.named_top_zones(common.panel(spark, data_dir), common.zones(spark, data_dir), 10)
+
+
 def did_design(spark: SparkSession, data_dir: str) -> DataFrame:
     return _did_design(common.panel(spark, data_dir), DEFAULT_TREATED_ZONES,
                        DEFAULT_INTERVENTION)

@@ -306,3 +306,29 @@ def _describe_sql() -> str:
 
 COLUMN_PROFILE_SQL = _column_profile_sql()
 DESCRIBE_TRIPS_SQL = _describe_sql()
+
+
+# Lookup names trimmed; missing or empty names and unknown ids read 'Unknown'.
+ZONE_NAMES_CTE = """,
+names AS (
+    SELECT CAST(LocationID AS INTEGER) AS pickup_zone,
+           coalesce(nullif(trim(Borough), ''), 'Unknown') AS borough,
+           coalesce(nullif(trim(Zone), ''), 'Unknown') AS zone_name
+    FROM taxi_zones
+)"""
+
+BOROUGH_HOUR_DEMAND_SQL = PANEL_CTE + ZONE_NAMES_CTE + """
+SELECT coalesce(n.borough, 'Unknown') AS borough, p.pickup_hour,
+       CAST(sum(p.demand_count) AS BIGINT) AS demand_count
+FROM panel p LEFT JOIN names n USING (pickup_zone)
+GROUP BY 1, 2"""
+
+NAMED_TOP_ZONES_SQL = PANEL_CTE + ZONE_NAMES_CTE + """,
+totals AS (SELECT pickup_zone, CAST(sum(demand_count) AS BIGINT) AS total_demand
+           FROM panel GROUP BY pickup_zone),
+top AS (SELECT CAST(row_number() OVER (ORDER BY total_demand DESC, pickup_zone) AS INTEGER) AS rank,
+               pickup_zone, total_demand
+        FROM totals ORDER BY total_demand DESC, pickup_zone LIMIT 10)
+SELECT t.rank, t.pickup_zone, coalesce(n.borough, 'Unknown') AS borough,
+       coalesce(n.zone_name, 'Unknown') AS zone_name, t.total_demand
+FROM top t LEFT JOIN names n USING (pickup_zone)"""
