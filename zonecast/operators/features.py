@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.time import day_of_week, is_weekend
-from zonecast.schemas import MODEL_TABLE_COLUMNS, PANEL_COLUMNS
+from zonecast.schemas import MODEL_TABLE_COLUMNS
 
 LAGS = (1, 2, 24, 168)
 WARM_UP = 168
@@ -91,6 +91,3 @@ def clock_hour_features(filled: DataFrame) -> DataFrame:
     out = history_features(filled)
     return out.where(F.col("_pos") > WARM_UP).select(*CLOCK_HOUR_COLUMNS)
 
-
-__all__ = ["calendar_features", "history_features", "model_table",
-           "model_table_two_stage", "clock_hour_features", "PANEL_COLUMNS"]

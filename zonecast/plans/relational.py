@@ -15,7 +15,7 @@ from zonecast.models.did import did_design as _did_design
 from zonecast.operators import cleaning, features, metrics, panel as panel_ops
 from zonecast.operators import profiling, rankings, splits, zone_profiles
 from zonecast.plans import common
-from zonecast.schemas import CALENDAR_COLUMNS, MODEL_TABLE_COLUMNS
+from zonecast.schemas import MODEL_TABLE_COLUMNS
 from zonecast.sources.tables import write_partitioned_by_day, write_table
 from zonecast.sources.trips import read_trips
 
@@ -184,5 +184,3 @@ def did_design(spark: SparkSession, data_dir: str) -> DataFrame:
     return _did_design(common.panel(spark, data_dir), DEFAULT_TREATED_ZONES,
                        DEFAULT_INTERVENTION)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("CALENDAR_COLUMNS",)]

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.config import DEFAULT_INTERVENTION, DEFAULT_TRAIN_CUTOFF, run_folder
-from zonecast.models import did, trees
-from zonecast.operators import (cleaning, metrics, panel as panel_ops, profiling, rankings,
-                                splits, zone_profiles)
+from zonecast.models import clustering, did, trees
+from zonecast.operators import (cleaning, panel as panel_ops, profiling, rankings, splits,
+                                zone_profiles)
 from zonecast.operators.features import model_table_two_stage
-from zonecast.models import clustering
 from zonecast.plans import common
 from zonecast.plans.causal import TERM_COLUMNS
 from zonecast.plans.leaderboards import report_leaderboard
