@@ -48,11 +48,11 @@ def notebook_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = split_model_table(trimmed, DEFAULT_TRAIN_CUTOFF)
     forest = fit_tree_models(train, REPORT_TREE_FEATURES, names=("random_forest",),
                              random_forest={"maxDepth": 30})["random_forest"]
-    importance = spark.createDataFrame(
-        trees.feature_importance(forest, REPORT_TREE_FEATURES),
-        "feature string, importance double, rank int")
+    rows = (trees.feature_importance(forest, REPORT_TREE_FEATURES) if forest is not None
+            else [(f, None, r + 1) for r, f in enumerate(sorted(REPORT_TREE_FEATURES))])
+    importance = spark.createDataFrame(rows, "feature string, importance double, rank int")
     top = rankings.top_zones(trimmed, 1).select("pickup_zone")
-    actual = (forest.transform(test.join(F.broadcast(top), "pickup_zone"))
+    actual = (trees.score({"random_forest": forest}, test.join(F.broadcast(top), "pickup_zone"))
               .orderBy("pickup_hour").limit(100)
               .select("pickup_hour", "pickup_zone", "demand_count",
                       F.col("rf_pred").alias("prediction")))
