@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from zonecast.models import forecast
-from zonecast.models.arima import fit_arima
+from zonecast.models.arima import exact_innovations, exact_neg_loglik, fit_arima
 from zonecast.models.seasonal import DAY_US, fit_seasonal
 
 
@@ -21,16 +21,38 @@ def test_seasonal_recovers_line_and_cycles():
     assert np.allclose(total, trend + daily + weekly)
 
 
-def test_arima_recovers_seeded_coefficients():
+def _psi(phi, theta, k=4):
+    psi = [1.0]
+    for j in range(1, k + 1):
+        v = theta[j - 1] if j <= len(theta) else 0.0
+        v += sum(phi[i] * psi[j - 1 - i] for i in range(min(len(phi), j)))
+        psi.append(v)
+    return np.array(psi[1:])
+
+
+def test_arima_recovers_seeded_dynamics():
     rng = np.random.default_rng(1)
     n = 4000
     e = rng.normal(size=n + 2)
     d = np.zeros(n + 2)
     for k in range(2, n + 2):
         d[k] = 0.6 * d[k - 1] - 0.3 * d[k - 2] + e[k] + 0.2 * e[k - 1]
-    fit = fit_arima(np.cumsum(d[2:]), 2, 2)
-    assert np.polyval(np.r_[1, -fit.phi][::-1], 1.0) == pytest.approx(1 - 0.6 + 0.3, abs=0.15)
-    assert fit.phi[0] + fit.theta[0] == pytest.approx(0.8, abs=0.1)
+    y = np.cumsum(d[2:])
+    fit = fit_arima(y, 2, 2)
+    truth_phi, truth_theta = np.array([0.6, -0.3]), np.array([0.2, 0.0])
+    fitted = exact_neg_loglik(np.diff(y), fit.phi, fit.theta)[0]
+    assert fitted <= exact_neg_loglik(np.diff(y), truth_phi, truth_theta)[0] + 1e-6
+    assert np.allclose(_psi(fit.phi, fit.theta), _psi(truth_phi, truth_theta), atol=0.08)
+    assert fit.sigma2 == pytest.approx(1.0, rel=0.1)
+
+
+def test_kalman_switch_matches_full_filter():
+    rng = np.random.default_rng(4)
+    d = rng.normal(size=400)
+    for theta in (np.array([0.3, 0.1]), np.array([-0.9, 0.05])):
+        v1, f1 = exact_innovations(d, np.array([0.4, -0.2]), theta)
+        v2, f2 = exact_innovations(d, np.array([0.4, -0.2]), theta, tol=-1)
+        assert np.max(np.abs(v1 - v2)) < 1e-7 and np.max(np.abs(f1 - f2)) < 1e-7
 
 
 def test_arima_statuses(spark):
