@@ -29,7 +29,7 @@ def top_three_did(table: DataFrame, start: str = DEFAULT_INTERVENTION) -> DataFr
 
 
 def report_did_top_three(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_three_did(model_table_two_stage(common.panel(spark, data_dir)))
+    return top_three_did(common.materialize(model_table_two_stage(common.panel(spark, data_dir))))
 
 
 def notebook_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def summarize_clusters(segments: DataFrame) -> DataFrame:
 
 def zone_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clustered zone profiles; the hotspot ranking is written beside them."""
-    panel = common.panel(spark, data_dir)
+    panel = common.materialized_panel(spark, data_dir)
     write_table(rankings.hotspots(panel, 20), work_dir(spark, "tables", "hotspots"))
     out = segment_zones(panel)
     path = work_dir(spark, "tables", "zone_segments")
