@@ -94,9 +94,13 @@ def borough_hour_demand(panel: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def named_top_zones(panel: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
-    """The k busiest zones with their borough and zone name from the lookup."""
+    """The k busiest zones with their borough and zone name from the lookup.
+
+    The ranking holds exactly k rows, so it is the broadcast side; the lookup
+    streams past it in a right outer join that keeps every ranked zone.
+    """
     top = top_zones(panel, k)
-    return (top.join(F.broadcast(_zone_names(zones)), "pickup_zone", "left")
+    return (_zone_names(zones).join(F.broadcast(top), "pickup_zone", "right")
             .select("rank", "pickup_zone",
                     F.coalesce("borough", F.lit("Unknown")).alias("borough"),
                     F.coalesce("zone_name", F.lit("Unknown")).alias("zone_name"),
