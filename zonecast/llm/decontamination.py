@@ -20,22 +20,24 @@ OVERLAP = 0.8
 SEEDS_PER_PASS = 2_000_000  # of 24 bytes each: what a pass over the documents broadcasts at most
 
 
-def word_codes(text: Column) -> Column:
-    """Hashes of the words, runs of letters and digits without regard to case."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
-    return F.transform(words, lambda word: F.xxhash64(word))
+def words_of(text: Column) -> Column:
+    """Runs of letters and digits, in lower case; an empty word may stand at either end."""
+    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
-def seeds(words: Column) -> Column:
-    """For each mask, the seed at each position where the mask fits: array of arrays."""
-    return F.array(*[_masked(words, number, mask) for number, mask in enumerate(MASKS)])
+def seeds(rows: DataFrame, words_col: str, at_col: str) -> DataFrame:
+    """The other columns of ``rows`` with the seeds of all masks at each position of the words.
 
-
-def _masked(words: Column, number: int, mask: str) -> Column:
-    last = F.size(words) - len(mask)
-    picked = [k for k, sign in enumerate(mask) if sign == "1"]
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(
-        F.lit(number), *[F.get(words, at + k) for k in picked])))
+    The words from each position on stand side by side in one row, so that the hashes are
+    plain column expressions. Near the end of a text, masks select fewer words.
+    """
+    span = max(map(len, MASKS))
+    side_by_side = F.arrays_zip(*[F.slice(words_col, k + 1, 2**31 - 1).alias(f"w{k}") for k in range(span)])
+    others = [c for c in rows.columns if c != words_col]
+    at_each = rows.select(*others, F.posexplode(side_by_side).alias(at_col, "word"))
+    masked = [F.xxhash64(F.lit(number), *[F.col(f"word.w{k}") for k, sign in enumerate(mask) if sign == "1"])
+              for number, mask in enumerate(MASKS)]
+    return at_each.select(*others, at_col, F.explode(F.array(*masked)).alias("seed"))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -48,14 +50,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     texts are items of their own; other columns are ignored.
     """
     items = stored(benchmark.where(F.col(item_text_col).isNotNull()).select(
-        F.col(item_col).alias("item"), word_codes(F.col(item_text_col)).alias("item_words"))
+        F.col(item_col).alias("item"), F.filter(words_of(F.col(item_text_col)), lambda word: word != "").alias("item_words"))
         .where(F.size("item_words") >= len(MASKS[0])), "benchmark")
-    item_seeds = (items.select("item", F.explode(seeds(F.col("item_words"))).alias("own"))
-                  .select("item", F.posexplode("own").alias("item_at", "seed")))
+    item_seeds = seeds(items, "item_words", "item_at").join(items, "item").where(
+        F.col("item_at") <= F.size("item_words") - len(MASKS[0])).select("item", "item_at", "seed")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    worded = rows.select("id", word_codes(F.col("text")).alias("words"))
-    positions = (worded.select("id", F.explode(seeds(F.col("words"))).alias("own"))
-                 .select("id", F.posexplode("own").alias("at", "seed")))
+    positions = seeds(rows.select("id", words_of(F.col("text")).alias("words")), "words", "at")
     passes = max(1, -(-item_seeds.count() // SEEDS_PER_PASS))
     hits = None
     for number in range(passes):
@@ -65,7 +65,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     hits = stored(hits.distinct(), "seed-hits")
 
     aligned = (hits.join(items, "item").groupBy("id").agg(F.collect_set(F.struct("item", "shift", "item_words")).alias("hits"))
-               .join(rows, "id").select("id", "hits", word_codes(F.col("text")).alias("words"))
+               .join(rows, "id").select("id", "hits", words_of(F.col("text")).alias("words"))
                .select("id", "words", F.explode("hits").alias("hit")).select("id", "words", "hit.*"))
     agrees = lambda k: F.coalesce(
         F.get("item_words", k) == F.when(F.col("shift") + k >= 0, F.get("words", F.col("shift") + k)), F.lit(False))
