@@ -34,6 +34,7 @@ SIMILARITY = 0.8
 CANDIDATE_SIMILARITY = 0.35
 BLOCK = 256
 PILOTS = 8
+BROADCAST_ROWS = 1_000_000  # of 28 bytes: up to here the members' texts need no shuffle
 
 _rng = np.random.default_rng(7)
 _FACTORS = (_rng.integers(0, 1 << 31, (BANDS * ROWS, 1), np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -178,7 +179,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "id", F.col("component").alias("cluster"),
         F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"),
         (F.xxhash64("id") % F.col("count")).alias("draw"))
-    members = stored(docs.join(placed, "id"), "members")
+    placed = stored(placed, "placed")
+    small = placed.count() <= BROADCAST_ROWS
+    members = stored(docs.join(F.broadcast(placed) if small else placed, "id"), "members")
 
     home = F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")).cast("int")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
