@@ -39,44 +39,21 @@ def history_features(df: DataFrame, key: str = "pickup_zone", order: str = "pick
     """Lags, trailing means and the trailing sample std of ``value`` per ``key``.
 
     Rolling statistics exclude the current row and are null unless the whole
-    window exists (the row's position exceeds the window length). They are
-    differences of running sums of the value and its square, so each costs
-    O(1) per row whatever the window length; for integer counts the sums are
-    exact, and the variance numerator k*S2 - S1^2 is formed in integers
-    before the one division. Adds ``_pos``, the 1-based position of the row.
+    window exists (the row's position exceeds the window length). They come
+    from bounded window frames in floating point, so counts of any size are
+    safe. Adds ``_pos``, the 1-based position of the row.
     """
     w = Window.partitionBy(key).orderBy(order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     v = F.col(value)
-    staged = df.withColumns({
-        "_pos": F.row_number().over(w),
-        "_s1": F.sum(v).over(running),
-        "_s2": F.sum(v * v).over(running),
-    })
-    cols = {f"lag_{k}": F.lag(v, k).over(w).cast("double") for k in lags}
-    needed = set(windows) | {std_window}
-    cols["_s1_prev"] = F.lag("_s1", 1).over(w)
-    cols["_s2_prev"] = F.lag("_s2", 1).over(w)
-    for k in sorted(needed):
-        cols[f"_s1_{k}"] = F.lag("_s1", k + 1).over(w)
-        cols[f"_s2_{k}"] = F.lag("_s2", k + 1).over(w)
-    staged = staged.withColumns(cols)
+    staged = df.withColumn("_pos", F.row_number().over(w))
     pos = F.col("_pos")
-
-    def window_sum(which: str, k: int):
-        return F.col(f"_{which}_prev") - F.coalesce(F.col(f"_{which}_{k}"), F.lit(0))
-
-    out = {}
+    before = lambda k: w.rowsBetween(-k, -1)
+    cols = {f"lag_{k}": F.lag(v, k).over(w).cast("double") for k in lags}
     for k in windows:
-        out[f"rolling_mean_{k}"] = F.when(pos > k, window_sum("s1", k) / F.lit(float(k)))
-    k = std_window
-    s1, s2 = window_sum("s1", k), window_sum("s2", k)
-    numerator = s2 * F.lit(k) - s1 * s1
-    out[f"rolling_std_{k}"] = F.when(
-        pos > k, F.sqrt(F.greatest(numerator, F.lit(0)).cast("double") / F.lit(float(k * (k - 1)))))
-    helper = ["_s1", "_s2", "_s1_prev", "_s2_prev"] + [
-        f"_{a}_{k}" for k in sorted(needed) for a in ("s1", "s2")]
-    return staged.withColumns(out).drop(*helper)
+        cols[f"rolling_mean_{k}"] = F.when(pos > k, F.avg(v.cast("double")).over(before(k)))
+    cols[f"rolling_std_{std_window}"] = F.when(
+        pos > std_window, F.stddev_samp(v.cast("double")).over(before(std_window)))
+    return staged.withColumns(cols)
 
 
 def model_table(panel: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def zone_series(panel: DataFrame, zone: int = DEFAULT_FORECAST_ZONE) -> DataFram
 
 def _zone_names(zones: DataFrame) -> DataFrame:
     """Lookup names with surrounding spaces removed; missing names become 'Unknown'."""
-    clean = lambda c: F.coalesce(F.nullif(F.trim(F.col(c)), F.lit("")), F.lit("Unknown"))
+    name = lambda c: F.trim(F.col(c))
+    clean = lambda c: F.when(~name(c).isin("", "N/A"), name(c)).otherwise("Unknown")
     return zones.select(F.col("LocationID").cast("int").alias("pickup_zone"),
                         clean("Borough").alias("borough"), clean("Zone").alias("zone_name"))
 

@@ -308,12 +308,12 @@ COLUMN_PROFILE_SQL = _column_profile_sql()
 DESCRIBE_TRIPS_SQL = _describe_sql()
 
 
-# Lookup names trimmed; missing or empty names and unknown ids read 'Unknown'.
+# Lookup names trimmed; missing, empty and N/A names and unknown ids read 'Unknown'.
 ZONE_NAMES_CTE = """,
 names AS (
     SELECT CAST(LocationID AS INTEGER) AS pickup_zone,
-           coalesce(nullif(trim(Borough), ''), 'Unknown') AS borough,
-           coalesce(nullif(trim(Zone), ''), 'Unknown') AS zone_name
+           coalesce(nullif(nullif(trim(Borough), ''), 'N/A'), 'Unknown') AS borough,
+           coalesce(nullif(nullif(trim(Zone), ''), 'N/A'), 'Unknown') AS zone_name
     FROM taxi_zones
 )"""
 

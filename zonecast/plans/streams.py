@@ -12,40 +12,36 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.config import work_dir
+from zonecast.config import table_path, work_dir
 from zonecast.schemas import (HOTSPOT_SCHEMA, MODEL_TABLE_COLUMNS, MODEL_TABLE_SCHEMA,
                               PANEL_COLUMNS, PANEL_SCHEMA)
 from zonecast.streaming import jobs
 from zonecast.streaming.sources import trip_stream
 
-TRIP_GLOB = "trip_records.parquet"
-
 
 def _out(spark: SparkSession, name: str, data_dir: str) -> str:
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    source = data_dir.rstrip("/") if ":" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(source.encode()).hexdigest()[:12]
     return work_dir(spark, "streams", name, key)
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.clean_trips_stream(spark, data_dir, _out(spark, "clean_trips", data_dir),
-                                   TRIP_GLOB)
+    return jobs.clean_trips_stream(spark, table_path(data_dir, "trip_records"), _out(spark, "clean_trips", data_dir))
 
 
 def stream_zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink = jobs.panel_stream(spark, data_dir, _out(spark, "zone_hour_demand", data_dir),
-                             TRIP_GLOB)
+    sink = jobs.panel_stream(spark, table_path(data_dir, "trip_records"), _out(spark, "zone_hour_demand", data_dir))
     return spark.read.schema(PANEL_SCHEMA).parquet(sink.panel).select(*PANEL_COLUMNS)
 
 
 def stream_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink = jobs.panel_stream(spark, data_dir, _out(spark, "hotspots", data_dir), TRIP_GLOB,
+    sink = jobs.panel_stream(spark, table_path(data_dir, "trip_records"), _out(spark, "hotspots", data_dir),
                              hotspot_table=True)
     return spark.read.schema(HOTSPOT_SCHEMA).parquet(sink.hotspots)
 
 
 def stream_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink = jobs.panel_stream(spark, data_dir, _out(spark, "model_features", data_dir),
-                             TRIP_GLOB, feature_table=True)
+    sink = jobs.panel_stream(spark, table_path(data_dir, "trip_records"), _out(spark, "model_features", data_dir), feature_table=True)
     return spark.read.schema(MODEL_TABLE_SCHEMA).parquet(sink.features).select(
         *MODEL_TABLE_COLUMNS)
 
@@ -53,7 +49,7 @@ def stream_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watermarked_hourly_demand(spark: SparkSession, data_dir: str,
                                      lateness: str = "1 hour") -> DataFrame:
     out = _out(spark, "watermarked_hourly_demand", data_dir)
-    q = jobs.start_watermarked_demand(trip_stream(spark, data_dir, TRIP_GLOB),
+    q = jobs.start_watermarked_demand(trip_stream(spark, table_path(data_dir, "trip_records")),
                                       os.path.join(out, "demand"),
                                       os.path.join(out, "checkpoint"), lateness)
     jobs._run(q)

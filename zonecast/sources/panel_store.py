@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from zonecast.operators.cleaning import clean_trips
 from zonecast.operators.panel import sums_to_panel, zone_hour_sums
+from zonecast.sources.tables import table_exists
 from zonecast.sources.trips import read_trips
 
 LEDGER_SCHEMA = "merge_id string, file string, status string, staging string"
@@ -38,10 +39,9 @@ class PanelStore:
         self.staging = os.path.join(path, "staging")
 
     def _read_ledger(self) -> list:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger).collect()
-        except Exception:
+        if not table_exists(self.spark, self.ledger):
             return []
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger).collect()
 
     def _log(self, merge_id: str, files: Iterable[str], status: str, staging: str) -> None:
         rows = [(merge_id, f, status, staging) for f in files]
@@ -51,13 +51,6 @@ class PanelStore:
     def merged_files(self) -> set[str]:
         return {r["file"] for r in self._read_ledger() if r["status"] == "committed"}
 
-    def _table_exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.table).schema
-            return True
-        except Exception:
-            return False
-
     def _publish(self, staging: str) -> None:
         staged = self.spark.read.parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -87,7 +80,7 @@ class PanelStore:
         sums = sums.persist()
         dates = [r[0] for r in sums.select("pickup_date").distinct().collect()]
         merged = sums
-        if self._table_exists() and dates:
+        if table_exists(self.spark, self.table) and dates:
             old = self.spark.read.parquet(self.table).where(F.col("pickup_date").isin(*dates))
             merged = (old.unionByName(sums)
                       .groupBy("pickup_zone", "pickup_hour", "pickup_date")

@@ -68,7 +68,8 @@ def apply_schema(raw: DataFrame, schema: T.StructType,
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(cols)
+    declared = set(schema.fieldNames())
+    return raw.select(*cols, *[F.col(f"`{name}`") for name in stored if name not in declared])
 
 
 def _paths(paths: str | Iterable[str]) -> list[str]:

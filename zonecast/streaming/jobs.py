@@ -22,6 +22,7 @@ from zonecast.operators.features import model_table
 from zonecast.operators.panel import sums_to_panel
 from zonecast.operators.rankings import hotspots
 from zonecast.schemas import PANEL_COLUMNS
+from zonecast.sources.tables import table_exists
 
 
 def _run(query: StreamingQuery) -> None:
@@ -46,8 +47,8 @@ def start_clean_trips(stream: DataFrame, clean_path: str, quarantine_path: str,
     return [w1.start(clean_path), w2.start(quarantine_path)]
 
 
-def clean_trips_stream(spark: SparkSession, folder: str, out: str, glob: str = "*.parquet",
-                       max_files_per_trigger: int = 1) -> DataFrame:
+def clean_trips_stream(spark: SparkSession, folder: str, out: str, glob: str | None = None,
+                       max_files_per_trigger: int = 1000) -> DataFrame:
     from zonecast.streaming.sources import trip_stream
     stream = trip_stream(spark, folder, glob, max_files_per_trigger)
     for q in start_clean_trips(stream, os.path.join(out, "clean"),
@@ -67,14 +68,6 @@ def running_sums(stream: DataFrame) -> DataFrame:
                  F.sum("total_amount").alias("sum_total_amount")))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def merge_changed_rows(batch: DataFrame, table: str, keys: list[str], partition: str,
                        staging_root: str, epoch: int) -> DataFrame:
     """Replace the rows of ``batch`` (by key) in a partitioned table, in place.
@@ -87,7 +80,7 @@ def merge_changed_rows(batch: DataFrame, table: str, keys: list[str], partition:
     spark = batch.sparkSession
     parts = [r[0] for r in batch.select(partition).distinct().collect()]
     merged = batch
-    if _exists(spark, table) and parts:
+    if table_exists(spark, table) and parts:
         old = spark.read.parquet(table).where(F.col(partition).isin(*parts))
         merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
     staging = os.path.join(staging_root, f"epoch={epoch}")
@@ -140,8 +133,8 @@ def start_panel_stream(stream: DataFrame, sink: PanelSink, checkpoint: str,
     return w.start()
 
 
-def panel_stream(spark: SparkSession, folder: str, out: str, glob: str = "*.parquet",
-                 max_files_per_trigger: int = 1, hotspot_table: bool = False,
+def panel_stream(spark: SparkSession, folder: str, out: str, glob: str | None = None,
+                 max_files_per_trigger: int = 1000, hotspot_table: bool = False,
                  feature_table: bool = False) -> PanelSink:
     """Process every trip file now in ``folder`` (resuming from the checkpoint)."""
     from zonecast.streaming.sources import trip_stream

@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.schemas import TRIP_SCHEMA
 
 
-def trip_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Trip records of the Parquet files in ``folder`` as a stream, declared schema."""
-    return (spark.readStream.schema(TRIP_SCHEMA)
-            .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+def trip_stream(spark: SparkSession, folder: str, glob: str | None = None,
+                max_files_per_trigger: int = 1000) -> DataFrame:
+    """Trip records of a Parquet file or folder as a stream, with the declared schema.
+
+    ``glob`` limits a folder to the files whose names match.
+    """
+    reader = spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    # Spark takes a plain path for a folder; a pattern that only this path matches may be a file
+    folder = folder.rstrip("/")
+    return reader.parquet(f"{folder[:-1]}[{folder[-1]}]")
