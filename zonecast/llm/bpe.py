@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_WORDS = 100_000
+MAX_WORDS = 300_000
 BLOCK_CHARS = 1 << 20
 WORD_END = "</w>"
 NO_RANK = np.iinfo(np.int64).max
