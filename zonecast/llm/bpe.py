@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,6 +33,18 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def _blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Lists of about BLOCK_CHARS characters of whole texts."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text or "")
+        size += len(block[-1])
+        if size >= BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    yield block
+
+
 class _Numbers(dict):
     """Gives each new word the next number."""
 
@@ -124,11 +137,10 @@ class BytePairCodec:
                 out += self.words(composed(part))
         return out
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         out: list[bytes] = []
-        first = 0
-        while first < len(texts):
+        for block in _blocks(texts):
             if len(self.numbers) > MAX_WORDS:
                 self.forget()
             if not self.numbers:
@@ -138,13 +150,9 @@ class BytePairCodec:
                     self.starts = np.append(self.starts, len(self.flat))
             numbers: list[int] = []
             ends = [0]
-            size = 0
-            while first < len(texts) and size < BLOCK_CHARS:
-                text = texts[first] or ""
+            for text in block:
                 numbers += map(self.numbers.__getitem__, self._words_of(text))
                 ends.append(len(numbers))
-                size += len(text)
-                first += 1
             self._encode_new_words()
             which = np.array(numbers, np.int64)
             counts = self.starts[which + 1] - self.starts[which]
@@ -191,7 +199,7 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_
 
     @F.arrow_udf(T.BinaryType())
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array(_codec(file.value).encode(texts.to_pylist()), pa.binary())
+        return pa.array(_codec(file.value).encode(text.as_py() for text in texts), pa.binary())
 
     return docs.withColumn(ids_col, encoded(text_col))
 
