@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from helpers import hourly_panel, trip, trips_df
 from zonecast.functions.time import hour_floor
 from zonecast.operators import cleaning, features, panel as panel_ops, splits, zone_profiles
 from zonecast.operators.metrics import error_metrics
+from zonecast.plans import relational
 from zonecast.sources.trips import SchemaMismatch, apply_schema
 from zonecast.schemas import TRIP_SCHEMA, USED_TRIP_COLUMNS
 
@@ -83,6 +85,11 @@ def test_gaps_are_rows_not_hours(spark):
     assert [r["demand_count"] for r in filled] == [3, 4, 0, 0, 0, 9]
 
 
+def test_filling_gaps_reads_the_trips_once(spark, data_root, capsys):
+    relational.fill_hourly_gaps(spark, os.path.join(data_root, "sf0.001")).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 def test_splits_case(spark):
     panel = hourly_panel(spark, {1: [(h, 1) for h in range(9)]})
     s = splits.fraction_split(panel.select("pickup_zone", "pickup_hour", "demand_count"))

@@ -3,9 +3,11 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from helpers import hourly_panel
 from zonecast.models import forecast
 from zonecast.models.arima import exact_innovations, exact_neg_loglik, fit_arima
 from zonecast.models.seasonal import DAY_US, fit_seasonal
+from zonecast.plans.reports import top_zone_forecast
 
 
 def test_seasonal_recovers_line_and_cycles():
@@ -55,6 +57,15 @@ def test_kalman_switch_matches_full_filter():
         assert np.max(np.abs(v1 - v2)) < 1e-7 and np.max(np.abs(f1 - f2)) < 1e-7
 
 
+def test_top_zone_forecast_covers_the_test_hours(spark):
+    panel = hourly_panel(spark, {1: [(h, 5) for h in range(40)], 2: [(h, 9 + h % 24) for h in range(100)]})
+    rows = top_zone_forecast(panel).orderBy("pickup_hour").collect()
+    assert [r["pickup_zone"] for r in rows] == [2] * 20
+    assert [r["demand_count"] for r in rows] == [9 + h % 24 for h in range(80, 100)]
+    assert all(np.isfinite(r["forecast"]) for r in rows)
+    assert top_zone_forecast(panel.limit(0)).count() == 0
+
+
 def test_arima_statuses(spark):
     start = dt.datetime(2024, 1, 1)
     rows = [(1, start + dt.timedelta(hours=h), 5) for h in range(40)]

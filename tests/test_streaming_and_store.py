@@ -72,6 +72,21 @@ def test_stream_panel_survives_restart(spark, scratch):
     assert _rows_of(got_model, MODEL_TABLE_COLUMNS) == _rows_of(want_model, MODEL_TABLE_COLUMNS)
 
 
+def test_replayed_batch_restores_rows_lost_by_a_stop(spark, scratch):
+    table, staging = os.path.join(scratch, "table"), os.path.join(scratch, "staging")
+    rows = lambda *r: spark.createDataFrame(r, "k int, v int, day int")
+    args = (table, ["k"], "day", staging)
+    jobs.merge_changed_rows(rows((1, 1, 1), (2, 1, 1), (3, 1, 2)), *args, 0)
+    batch = rows((2, 5, 1), (4, 5, 2))
+    jobs.merge_changed_rows(batch, *args, 1)
+    want = [(1, 1, 1), (2, 5, 1), (3, 1, 2), (4, 5, 2)]
+    assert _rows_of(spark.read.parquet(table), ["k", "v", "day"]) == want
+    # made-up stop: day 1 was removed and its new rows had not arrived
+    rows((3, 1, 2), (4, 5, 2)).write.mode("overwrite").partitionBy("day").parquet(table)
+    jobs.merge_changed_rows(batch, *args, 1)
+    assert _rows_of(spark.read.parquet(table), ["k", "v", "day"]) == want
+
+
 def test_clean_stream_is_exactly_once(spark, scratch):
     src = os.path.join(scratch, "in")
     batches = [_rows(4, 50), _rows(5, 50)]

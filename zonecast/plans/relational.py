@@ -176,6 +176,11 @@ def borough_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.borough_hour_demand(common.panel(spark, data_dir), common.zones(spark, data_dir))
 
 
+def zone_hour_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where free taxis gather and where they run short, hour by hour."""
+    return panel_ops.zone_hour_balance(common.trips(spark, data_dir))
+
+
 def named_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.named_top_zones(common.panel(spark, data_dir), common.zones(spark, data_dir), 10)
 

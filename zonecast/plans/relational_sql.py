@@ -323,6 +323,24 @@ SELECT coalesce(n.borough, 'Unknown') AS borough, p.pickup_hour,
 FROM panel p LEFT JOIN names n USING (pickup_zone)
 GROUP BY 1, 2"""
 
+ZONE_HOUR_BALANCE_SQL = """
+WITH clean AS (
+    SELECT PULocationID, DOLocationID, tpep_pickup_datetime, tpep_dropoff_datetime
+    FROM trip_records
+    WHERE tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL
+      AND trip_distance >= 0 AND lower(CAST(trip_distance AS VARCHAR)) NOT LIKE '%nan%'
+      AND fare_amount >= 0 AND lower(CAST(fare_amount AS VARCHAR)) NOT LIKE '%nan%'
+      AND total_amount >= 0 AND lower(CAST(total_amount AS VARCHAR)) NOT LIKE '%nan%'
+),
+taken AS (SELECT CAST(PULocationID AS INTEGER) AS zone, date_trunc('hour', tpep_pickup_datetime) AS zone_hour,
+                 count(*) AS n FROM clean GROUP BY 1, 2),
+freed AS (SELECT CAST(DOLocationID AS INTEGER) AS zone, date_trunc('hour', tpep_dropoff_datetime) AS zone_hour,
+                 count(*) AS n FROM clean
+          WHERE DOLocationID IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL GROUP BY 1, 2)
+SELECT zone, zone_hour, CAST(coalesce(t.n, 0) AS BIGINT) AS pickups, CAST(coalesce(f.n, 0) AS BIGINT) AS dropoffs,
+       CAST(coalesce(f.n, 0) - coalesce(t.n, 0) AS BIGINT) AS net_inflow
+FROM taken t FULL JOIN freed f USING (zone, zone_hour)"""
+
 NAMED_TOP_ZONES_SQL = PANEL_CTE + ZONE_NAMES_CTE + """,
 totals AS (SELECT pickup_zone, CAST(sum(demand_count) AS BIGINT) AS total_demand
            FROM panel GROUP BY pickup_zone),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.config import DEFAULT_INTERVENTION, DEFAULT_TRAIN_CUTOFF, run_folder
-from zonecast.models import clustering, did, trees
+from zonecast.models import clustering, did, forecast, trees
 from zonecast.operators import (cleaning, panel as panel_ops, profiling, rankings, splits,
                                 zone_profiles)
 from zonecast.operators.features import model_table_two_stage
@@ -32,6 +32,17 @@ def report_did_top_three(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_three_did(common.materialize(model_table_two_stage(common.panel(spark, data_dir))))
 
 
+def top_zone_forecast(table: DataFrame) -> DataFrame:
+    """Actual demand of the busiest zone beside its seasonal forecast, for every test hour."""
+    top = rankings.top_zones(table, 1).select("pickup_zone")
+    return forecast.seasonal_by_zone(table.join(F.broadcast(top), "pickup_zone")).select(
+        "pickup_zone", "pickup_hour", "demand_count", F.col("yhat").alias("forecast"))
+
+
+def report_top_zone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_zone_forecast(common.materialize(model_table_two_stage(common.panel(spark, data_dir))))
+
+
 def notebook_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every step of the exploratory report and write each table it shows.
 
@@ -68,6 +79,7 @@ def notebook_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "zone_totals": rankings.zone_totals(trimmed),
         "feature_importance": importance,
         "actual_vs_predicted": actual,
+        "top_zone_forecast": top_zone_forecast(trimmed),
         "leaderboard": report_leaderboard(spark, data_dir),
         "zone_profile_compact": compact,
         "zone_clusters": clusters,

@@ -74,20 +74,32 @@ def merge_changed_rows(batch: DataFrame, table: str, keys: list[str], partition:
 
     Only partitions holding changed keys are rewritten: old rows of those
     partitions without a changed key are kept, changed keys get the batch
-    rows. The result is staged under the epoch first, so the table is never
-    read and overwritten by one job, and a replayed epoch writes it again.
+    rows. The result is staged under the query and epoch first, so the table is
+    never read and overwritten by one job. A replayed epoch publishes a finished
+    staging again and does not look at the table, which a stop may have left
+    without some of its rows.
     """
     spark = batch.sparkSession
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    staging = os.path.join(staging_root, query, f"epoch={epoch}")
+    finished = f"{staging}-finished"
+    if not table_exists(spark, finished):
+        _stage_changed_rows(batch, table, keys, partition, staging)
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(finished)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table))
+    return batch
+
+
+def _stage_changed_rows(batch: DataFrame, table: str, keys: list[str], partition: str, staging: str) -> None:
+    """Write what the partitions with changed keys shall hold."""
+    spark = batch.sparkSession
     parts = [r[0] for r in batch.select(partition).distinct().collect()]
     merged = batch
     if table_exists(spark, table) and parts:
         old = spark.read.parquet(table).where(F.col(partition).isin(*parts))
         merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    staging = os.path.join(staging_root, f"epoch={epoch}")
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table))
-    return batch
 
 
 class PanelSink:
