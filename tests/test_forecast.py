@@ -1,6 +1,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from helpers import hourly_panel
@@ -66,6 +67,20 @@ def test_top_zone_forecast_covers_the_test_hours(spark):
     assert top_zone_forecast(panel.limit(0)).count() == 0
 
 
+def test_unfinished_fit_is_reported(monkeypatch):
+    def unfinished(*args):
+        fit = fit_arima(*args)
+        fit.converged = False
+        return fit
+
+    monkeypatch.setattr(forecast, "fit_arima", unfinished)
+    n = 60
+    series = pd.DataFrame({"pickup_zone": 1, "row_number": range(n), "split": ["train"] * 48 + ["test"] * 12,
+                           "demand_count": np.random.default_rng(1).poisson(20, n)})
+    row = forecast._arima_group((2, 2))(series).iloc[0]
+    assert row["status"] == "not_converged" and row["rmse"] is None
+
+
 def test_arima_statuses(spark):
     start = dt.datetime(2024, 1, 1)
     rows = [(1, start + dt.timedelta(hours=h), 5) for h in range(40)]
