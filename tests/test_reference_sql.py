@@ -38,6 +38,7 @@ CASES = {
     "borough_hour_demand": (relational.borough_hour_demand, sql.BOROUGH_HOUR_DEMAND_SQL),
     "named_top_zones": (relational.named_top_zones, sql.NAMED_TOP_ZONES_SQL),
     "zone_hour_balance": (relational.zone_hour_balance, sql.ZONE_HOUR_BALANCE_SQL),
+    "event_day_scan": (relational.event_day_scan, sql.EVENT_DAY_SCAN_SQL),
     "describe_trips": (relational.describe_trips, sql.DESCRIBE_TRIPS_SQL),
     "stream_zone_hour_demand": (streams.stream_zone_hour_demand, sql.TRIPS_TO_ZONE_HOUR_DEMAND_SQL),
     "stream_model_features": (streams.stream_model_features, sql.BUILD_MODEL_DATA_SQL),

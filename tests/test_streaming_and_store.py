@@ -8,6 +8,7 @@ from zonecast.operators import cleaning, features, panel as panel_ops
 from zonecast.schemas import MODEL_TABLE_COLUMNS, PANEL_COLUMNS
 from zonecast.sources.panel_store import PanelStore
 from zonecast.streaming import jobs
+from zonecast.streaming.sources import trip_stream
 
 D = dt.datetime
 
@@ -135,3 +136,22 @@ def test_panel_store_finishes_a_staged_merge(spark, scratch):
     raw = trips_df(spark, _rows(9, 50) + _rows(10, 50))
     want = panel_ops.zone_hour_demand(cleaning.clean_trips(raw))
     assert _rows_of(store.panel(), PANEL_COLUMNS) == _rows_of(want, PANEL_COLUMNS)
+
+
+def test_a_far_off_pickup_date_does_not_close_the_month(spark, scratch):
+    src = os.path.join(scratch, "in")
+    # made-up trips, three per hour over nine days in three files; one clock is ten months ahead
+    days = [[trip(D(2024, 1, 1 + 3 * k + h // 24, h % 24, m), 1) for h in range(72) for m in (5, 25, 45)]
+            for k in range(3)]
+    _write_files(spark, src, [days[0] + [trip(D(2024, 11, 5), 1)], *days[1:]])
+    _single_files(src)
+    stream = lambda: trip_stream(spark, src, "*.part.parquet", 1)
+    period = jobs.usual_period(trips_df(spark, [t for d in days for t in d] + [trip(D(2024, 11, 5), 1)]))
+    path = lambda name: os.path.join(scratch, name)
+    jobs._run(jobs.start_misdated_trips(stream(), path("misdated"), path("c1"), period))
+    jobs._run(jobs.start_watermarked_demand(stream(), path("demand"), path("c2"), "1 hour", period))
+    assert [r[0] for r in spark.read.parquet(path("misdated")).select("tpep_pickup_datetime").collect()] == [D(2024, 11, 5)]
+    demand = {r.pickup_hour: r.demand_count for r in spark.read.parquet(path("demand")).collect()}
+    hours = [D(2024, 1, 1) + dt.timedelta(hours=h) for h in range(9 * 24)]
+    # the last hours stay open until later trips arrive
+    assert demand == dict.fromkeys(hours[:-2], 3)

@@ -181,6 +181,11 @@ def zone_hour_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_ops.zone_hour_balance(common.trips(spark, data_dir))
 
 
+def event_day_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of January 2024 that may be events worth a causal study."""
+    return zone_profiles.event_day_scan(common.panel(spark, data_dir), "2024-01-01", "2024-01-31")
+
+
 def named_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.named_top_zones(common.panel(spark, data_dir), common.zones(spark, data_dir), 10)
 

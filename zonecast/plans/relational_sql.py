@@ -350,3 +350,18 @@ top AS (SELECT CAST(row_number() OVER (ORDER BY total_demand DESC, pickup_zone)
 SELECT t.rank, t.pickup_zone, coalesce(n.borough, 'Unknown') AS borough,
        coalesce(n.zone_name, 'Unknown') AS zone_name, t.total_demand
 FROM top t LEFT JOIN names n USING (pickup_zone)"""
+
+EVENT_DAY_SCAN_SQL = PANEL_CTE + """,
+month AS (SELECT pickup_zone, CAST(pickup_hour AS DATE) AS pickup_date, demand_count FROM panel
+          WHERE pickup_hour >= TIMESTAMP '2024-01-01' AND pickup_hour < TIMESTAMP '2024-02-01'),
+dates AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-01-31', INTERVAL 1 DAY)) AS DATE)
+          AS pickup_date),
+days AS (SELECT z.pickup_zone, d.pickup_date, CAST(coalesce(sum(m.demand_count), 0) AS BIGINT) AS n_trips
+         FROM (SELECT DISTINCT pickup_zone FROM month) z CROSS JOIN dates d
+         LEFT JOIN month m ON m.pickup_zone = z.pickup_zone AND m.pickup_date = d.pickup_date
+         GROUP BY 1, 2)
+SELECT a.pickup_zone, a.pickup_date, a.n_trips, median(b.n_trips) AS usual_trips,
+       a.n_trips - median(b.n_trips) AS deviation
+FROM days a JOIN days b ON a.pickup_zone = b.pickup_zone AND a.pickup_date <> b.pickup_date
+                       AND dayofweek(a.pickup_date) = dayofweek(b.pickup_date)
+GROUP BY 1, 2, 3"""

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.config import table_path, work_dir
+from zonecast.plans.common import trips
 from zonecast.schemas import (HOTSPOT_SCHEMA, MODEL_TABLE_COLUMNS, MODEL_TABLE_SCHEMA,
                               PANEL_COLUMNS, PANEL_SCHEMA)
 from zonecast.streaming import jobs
@@ -48,10 +49,13 @@ def stream_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_watermarked_hourly_demand(spark: SparkSession, data_dir: str,
                                      lateness: str = "1 hour") -> DataFrame:
+    """Final hourly demand per zone; trips with far-off pickup dates go to a table beside it."""
     out = _out(spark, "watermarked_hourly_demand", data_dir)
-    q = jobs.start_watermarked_demand(trip_stream(spark, table_path(data_dir, "trip_records")),
-                                      os.path.join(out, "demand"),
-                                      os.path.join(out, "checkpoint"), lateness)
-    jobs._run(q)
+    stream = trip_stream(spark, table_path(data_dir, "trip_records"))
+    period = jobs.usual_period(trips(spark, data_dir))
+    jobs._run(jobs.start_misdated_trips(stream, os.path.join(out, "misdated"),
+                                        os.path.join(out, "misdated_checkpoint"), period))
+    jobs._run(jobs.start_watermarked_demand(stream, os.path.join(out, "demand"),
+                                            os.path.join(out, "checkpoint"), lateness, period))
     return spark.read.schema(PANEL_SCHEMA).parquet(os.path.join(out, "demand")).select(
         *PANEL_COLUMNS)

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonecast.functions.predicates import clean_trip_filter
 from zonecast.functions.time import wallclock_micros
 from zonecast.operators.cleaning import CLEAN_TRIP_COLUMNS, clean_trips, quarantined_trips
 from zonecast.operators.features import model_table
@@ -163,10 +164,43 @@ def event_time(ts: str):
     return F.timestamp_micros(wallclock_micros(ts))
 
 
+def usual_period(trips: DataFrame) -> tuple[int, int] | None:
+    """First and last plausible pickup of ``trips``, in microseconds; None without trips.
+
+    The middle 98% of the clean trips, widened at both ends by a twentieth of its length, so
+    that a few clocks set to another year do not count.
+    """
+    ends = clean_trips(trips).agg(F.percentile_approx(
+        wallclock_micros("tpep_pickup_datetime"), [0.01, 0.99], 10_000)).first()[0]
+    if not ends:
+        return None
+    margin = (ends[1] - ends[0]) // 20 + 3_600_000_000
+    return ends[0] - margin, ends[1] + margin
+
+
+def _within(period: tuple[int, int] | None) -> Column:
+    return F.lit(True) if period is None else wallclock_micros("tpep_pickup_datetime").between(*period)
+
+
+def start_misdated_trips(stream: DataFrame, out: str, checkpoint: str, period: tuple[int, int] | None,
+                         available_now: bool = True) -> StreamingQuery:
+    """Clean trips whose pickup lies outside ``period``, unchanged."""
+    w = (stream.where(clean_trip_filter() & ~_within(period)).writeStream.format("parquet")
+         .option("checkpointLocation", checkpoint))
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start(out)
+
+
 def start_watermarked_demand(stream: DataFrame, out: str, checkpoint: str, lateness: str,
+                             period: tuple[int, int] | None = None,
                              available_now: bool = True) -> StreamingQuery:
-    """Final per-zone hourly demand, emitted once the hour closes; later rows dropped."""
-    clean = clean_trips(stream).withColumn("_event", event_time("tpep_pickup_datetime"))
+    """Final per-zone hourly demand, emitted once the hour closes; later rows dropped.
+
+    Trips outside ``period`` are left out before the watermark sees them, since one far-off
+    date would close every hour before it. ``start_misdated_trips`` keeps them.
+    """
+    clean = clean_trips(stream).where(_within(period)).withColumn("_event", event_time("tpep_pickup_datetime"))
     agg = (clean.withWatermark("_event", lateness)
            .groupBy(F.window("_event", "1 hour").alias("w"), "pickup_zone")
            .agg(F.count(F.lit(1)).alias("demand_count"),
