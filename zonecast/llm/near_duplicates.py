@@ -9,8 +9,9 @@ possible links, and only there are whole sets compared.
 Two sets at the least similarity of 0.8 share none of the 32 bands in one of 20 million
 cases; no other step can lose a link. Large clusters are cut into blocks. All members of
 a block are compared, together with a few pilots that visit every block of their cluster;
-then each member outside the cluster's largest component visits every block. A link
-between two blocks is thus either found or lies inside one component.
+then the members outside the cluster's largest component visit every block, in parties no
+larger than a block, so that no task holds more than a block and a party. A link between two
+blocks is thus either found or lies inside one component.
 """
 
 from __future__ import annotations
@@ -183,8 +184,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     small = placed.count() <= BROADCAST_ROWS
     members = stored(docs.join(F.broadcast(placed) if small else placed, "id"), "members")
 
-    home = F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")).cast("int")
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    home = F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks"))
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
     pilot = (F.col("blocks") > 1) & (F.abs("draw") < PILOTS)
     first = _links_in_groups(
         members.withColumn("block", F.explode(F.when(pilot, everywhere).otherwise(F.array(home)))),
@@ -196,10 +197,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "id", "cluster", F.coalesce("component", "id").alias("component"))
     main = (large.groupBy("cluster", "component").count()
             .groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-    outside = large.join(main, "cluster").where("component <> main").select("id", F.lit(True).alias("outside"))
-    again = (members.where("blocks > 1").join(outside, "id", "left")
-             .join(large.join(main, "cluster").where("component <> main").select("cluster").distinct(), "cluster", "left_semi")
-             .withColumn("block", F.explode(F.when(F.col("outside"), everywhere).otherwise(F.array(home)))))
+    large = large.join(main, "cluster").select("id", "cluster", (F.col("component") != F.col("main")).alias("outside"))
+    parties = (large.where("outside").groupBy("cluster")
+               .agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parties")))
+    visits = large.join(parties, "cluster").select("id", "outside", "parties")
+    party = F.pmod(F.xxhash64("id", F.lit("party")), F.col("parties"))
+    received = F.transform(F.sequence(F.lit(0), F.col("parties") - 1), lambda k: home * F.col("parties") + k)
+    visited = F.transform(everywhere, lambda k: k * F.col("parties") + party)
+    again = members.where("blocks > 1").join(F.broadcast(visits) if small else visits, "id").withColumn(
+        "block", F.explode(F.when(F.col("outside"), F.array_union(received, visited)).otherwise(received)))
     second = _links_in_groups(again, shingle_words, percent)
     groups = connected_components(spark, first.union(second), "groups")
 
