@@ -2,12 +2,14 @@
 
 Documents with the same set of word shingles form a class; one of each class goes on.
 Its set gets 128 minima. Four minima make a band; documents that agree in a band are
-candidates, each compared with one leader of its band by the packed low bits of all
-minima, with the share of chance agreements taken out. What is left forms clusters of
-possible links, and only there are whole sets compared.
+candidates, compared by the packed low bits of all minima, with the share of chance
+agreements taken out: first with one leader of their band and, where the leader is unlike
+some of them, all with each other. What is left forms clusters of possible links, and only
+there are whole sets compared.
 
 Two sets at the least similarity of 0.8 share none of the 32 bands in one of 20 million
-cases; no other step can lose a link. Large clusters are cut into blocks. All members of
+cases, and their estimate falls below 0.5 in one of a hundred billion; no other step can
+lose a link. Large clusters are cut into blocks. All members of
 a block are compared, together with a few pilots that visit every block of their cluster;
 then the members outside the cluster's largest component visit every block, in parties no
 larger than a block, so that no task holds more than a block and a party. A link between two
@@ -17,7 +19,7 @@ blocks is thus either found or lies inside one component.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,9 +34,10 @@ BANDS = 32
 ROWS = 4
 LOW_BITS = 4
 SIMILARITY = 0.8
-CANDIDATE_SIMILARITY = 0.35
+CANDIDATE_SIMILARITY = 0.5
 BLOCK = 256
 PILOTS = 8
+BAND_BLOCK = 20_000  # of 72 bytes each: what a task compares of a band, once or twice
 BROADCAST_ROWS = 1_000_000  # of 28 bytes: up to here the members' texts need no shuffle
 
 _rng = np.random.default_rng(7)
@@ -106,32 +109,75 @@ def _signatures(shingle_words: int):
     return signatures
 
 
-def links_among(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """A spanning forest of the links among sets: pairs of positions.
+def spanning_forest(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that connect whatever is connected among ``n`` positions.
 
-    Grows one component at a time, comparing each member only with sets not yet reached.
+    ``linked(k, rest)`` says which of ``rest`` have a link to ``k``. Grows one component at a
+    time, comparing each member only with positions not yet reached.
     """
+    rest = np.arange(n)
+    while len(rest) > 1:
+        front, rest = [rest[0]], rest[1:]
+        while front and len(rest):
+            k = front.pop()
+            near = linked(k, rest)
+            for j in rest[near]:
+                yield int(k), int(j)
+            front.extend(rest[near].tolist())
+            rest = rest[~near]
+
+
+def links_among(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """A spanning forest of the links among sets: pairs of positions."""
     if len(sets) < 2:
         return
     sizes = np.array([len(s) for s in sets])
     distinct, flat = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     held = np.zeros(len(distinct), bool)
-    rest = np.arange(len(sets))
-    while len(rest) > 1:
-        front, rest = [rest[0]], rest[1:]
-        while front and len(rest):
-            k = front.pop()
-            own = flat[starts[k]:starts[k + 1]]
-            held[own] = True
-            near = rest[(100 * np.minimum(sizes[rest], sizes[k]) >= percent * np.maximum(sizes[rest], sizes[k]))]
-            common = np.array([np.count_nonzero(held[flat[starts[j]:starts[j + 1]]]) for j in near], np.int64)
-            held[own] = False
-            linked = near[100 * common >= percent * (sizes[near] + sizes[k] - common)]
-            for j in linked:
-                yield int(k), int(j)
-            front.extend(linked.tolist())
-            rest = np.setdiff1d(rest, linked, assume_unique=True)
+
+    def linked(k: int, rest: np.ndarray) -> np.ndarray:
+        own = flat[starts[k]:starts[k + 1]]
+        held[own] = True
+        near = 100 * np.minimum(sizes[rest], sizes[k]) >= percent * np.maximum(sizes[rest], sizes[k])
+        alike = rest[near]
+        common = np.array([np.count_nonzero(held[flat[starts[j]:starts[j + 1]]]) for j in alike], np.int64)
+        held[own] = False
+        near[near] = 100 * common >= percent * (sizes[alike] + sizes[k] - common)
+        return near
+
+    yield from spanning_forest(len(sets), linked)
+
+
+def likely_links(low_bits: np.ndarray) -> Iterator[tuple[int, int]]:
+    """A spanning forest of the links that packed signatures, one in each row, make likely."""
+    planes = low_bits.reshape(len(low_bits), LOW_BITS, -1)
+    most = BANDS * ROWS * (1 - CANDIDATE_SIMILARITY) * (1 - 1 / (1 << LOW_BITS))
+
+    def linked(k: int, rest: np.ndarray) -> np.ndarray:
+        differ = np.bitwise_or.reduce(planes[rest] ^ planes[k], axis=1)
+        return np.bitwise_count(differ).sum(axis=1) <= most
+
+    yield from spanning_forest(len(low_bits), linked)
+
+
+def _likely_links_in_bands(held: DataFrame) -> DataFrame:
+    """Likely links (id, leader) among all members (band, n, id, low_bits) of each band.
+
+    Bands of more than a block are compared by pairs of blocks.
+    """
+    def likely(group: pa.Table) -> pa.Table:
+        ids = group["id"].to_numpy()
+        low_bits = group["low_bits"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        pairs = np.array(list(likely_links(low_bits.reshape(len(ids), -1))), np.int64).reshape(-1, 2)
+        return pa.table({"id": ids[pairs[:, 0]], "leader": ids[pairs[:, 1]]})
+
+    blocks = F.ceil(F.col("n") / BAND_BLOCK)
+    home = F.pmod(F.xxhash64("id", F.lit("band")), blocks)
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1),
+                        lambda k: F.least(home, k) * blocks + F.greatest(home, k))
+    return (held.select("band", "id", "low_bits", F.explode(pairs).alias("block"))
+            .groupBy("band", "block").applyInArrow(likely, "id long, leader long"))
 
 
 def _links_in_groups(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -168,11 +214,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     banded = classes.select(F.col("class_id").alias("id"), F.explode("bands").alias("band"))
     order = F.struct(F.xxhash64("id", "band").alias("by"), "id")
     leaders = (banded.groupBy("band").agg(F.min(order)["id"].alias("leader"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
-    pairs = banded.join(leaders, "band").where("id <> leader").select("id", "leader").distinct()
+               .where("n > 1"))
     low = classes.select(F.col("class_id").alias("id"), "low_bits")
-    candidates = (pairs.join(low, "id").join(low.select(F.col("id").alias("leader"), F.col("low_bits").alias("of_leader")), "leader")
-                  .where(similarity_of_low_bits(F.col("low_bits"), F.col("of_leader")) >= CANDIDATE_SIMILARITY))
+    pairs = stored(banded.join(leaders, "band").where("id <> leader").select("id", "leader", "band", "n"), "pairs")
+    compared = stored(
+        pairs.select("id", "leader").distinct().join(low, "id")
+        .join(low.select(F.col("id").alias("leader"), F.col("low_bits").alias("of_leader")), "leader")
+        .select("id", "leader", (similarity_of_low_bits(F.col("low_bits"), F.col("of_leader"))
+                                 >= CANDIDATE_SIMILARITY).alias("likely")), "compared")
+    mixed = (pairs.where("n > 2").join(compared.where("not likely"), ["id", "leader"])
+             .select("band", "n").distinct())
+    candidates = compared.where("likely").select("id", "leader").union(
+        _likely_links_in_bands(banded.join(mixed, "band").join(low, "id")))
     clusters = connected_components(
         spark, candidates.select(F.col("id").alias("a"), F.col("leader").alias("b")), "candidates")
     sizes = clusters.groupBy("component").count()
