@@ -3,7 +3,7 @@
 Fixed masks select some of the next few words and ignore the others. The hash of the selected
 words is a seed; documents and benchmark items that share a seed are aligned there. The words
 of the item are then compared with those of the document around the hit, position by
-position, and the positions that agree are counted over all alignments of the two, so that
+position (as rows, since one document may have very many hits), and the positions that agree are counted over all alignments of the two, so that
 neither substituted nor left-out words hide a passage. Everything is a column expression.
 """
 
@@ -64,14 +64,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         hits = found if hits is None else hits.union(found)
     hits = stored(hits.distinct(), "seed-hits")
 
-    aligned = (hits.join(items, "item").groupBy("id").agg(F.collect_set(F.struct("item", "shift", "item_words")).alias("hits"))
-               .join(rows, "id").select("id", "hits", words_of(F.col("text")).alias("words"))
-               .select("id", "words", F.explode("hits").alias("hit")).select("id", "words", "hit.*"))
-    agrees = lambda k: F.coalesce(
-        F.get("item_words", k) == F.when(F.col("shift") + k >= 0, F.get("words", F.col("shift") + k)), F.lit(False))
-    places = F.filter(F.sequence(F.lit(0), F.size("item_words") - 1),
-                      lambda k: agrees(k) & (agrees(k + 1) | F.when(k > 0, agrees(k - 1)).otherwise(False)))
-    held = (aligned.select("id", "item", F.size("item_words").alias("n_words"), F.explode(places).alias("place"))
+    hashed = items.select("item", F.size("item_words").alias("n_words"),
+                          F.transform("item_words", lambda word: F.xxhash64(word)).alias("item_words"))
+    wanted = (hits.join(hashed, "item").select("id", "item", "n_words", "shift", F.posexplode("item_words").alias("place", "word"))
+              .withColumn("at", F.col("shift") + F.col("place")))
+    standing = rows.join(hits.select("id").distinct(), "id", "left_semi").select(
+        "id", F.posexplode(F.transform(words_of(F.col("text")), lambda word: F.xxhash64(word))).alias("at", "word"))
+    aligned = (wanted.join(standing, ["id", "at", "word"]).groupBy("id", "item", "n_words", "shift")
+               .agg(F.array_sort(F.collect_list("place")).alias("places")))
+    follows = lambda k, place, step: F.coalesce(F.get("places", k + step) == place + step, F.lit(False))
+    beside = F.filter("places", lambda place, k: follows(k, place, 1) | follows(k, place, -1))
+    held = (aligned.select("id", "item", "n_words", F.explode(beside).alias("place"))
             .groupBy("id", "item", "n_words").agg(F.count_distinct("place").alias("n_found")))
     return held.withColumn("overlap", F.col("n_found") / F.col("n_words")).where(F.col("overlap") >= overlap)
 
