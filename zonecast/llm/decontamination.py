@@ -17,6 +17,7 @@ from zonecast.llm.components import stored
 
 MASKS = ("11111", "1101011")
 OVERLAP = 0.8
+LONG_RUN = 13
 SEEDS_PER_PASS = 2_000_000  # of 24 bytes each: what a pass over the documents broadcasts at most
 
 
@@ -41,11 +42,13 @@ def seeds(rows: DataFrame, words_col: str, at_col: str) -> DataFrame:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  item_col: str = "item_id", item_text_col: str = "text", overlap: float = OVERLAP) -> DataFrame:
+                  item_col: str = "item_id", item_text_col: str = "text", overlap: float = OVERLAP,
+                  long_run: int = LONG_RUN) -> DataFrame:
     """(id, item, n_words, n_found, overlap) for each benchmark item that a document holds.
 
     An item is held if at least the share ``overlap`` of its words stands in the document in
-    its place, next to another such word. Items of fewer than five words are no evidence and
+    its place, next to another such word, or if ``long_run`` of its words (two or more) stand
+    there one after the other, whatever share of the item that is. Items of fewer than five words are no evidence and
     never found. Null and empty texts hold nothing. Ids must be unique; repeated benchmark
     texts are items of their own; other columns are ignored.
     """
@@ -74,9 +77,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                .agg(F.array_sort(F.collect_list("place")).alias("places")))
     follows = lambda k, place, step: F.coalesce(F.get("places", k + step) == place + step, F.lit(False))
     beside = F.filter("places", lambda place, k: follows(k, place, 1) | follows(k, place, -1))
-    held = (aligned.select("id", "item", "n_words", F.explode(beside).alias("place"))
-            .groupBy("id", "item", "n_words").agg(F.count_distinct("place").alias("n_found")))
-    return held.withColumn("overlap", F.col("n_found") / F.col("n_words")).where(F.col("overlap") >= overlap)
+    in_a_row = F.exists(F.transform("places", lambda place, k: follows(k, place, long_run - 1)), lambda found: found)
+    held = (aligned.select("id", "item", "n_words", in_a_row.alias("in_a_row"), F.explode(beside).alias("place"))
+            .groupBy("id", "item", "n_words").agg(F.count_distinct("place").alias("n_found"), F.max("in_a_row").alias("in_a_row")))
+    return (held.withColumn("overlap", F.col("n_found") / F.col("n_words"))
+            .where((F.col("overlap") >= overlap) | F.col("in_a_row")).drop("in_a_row"))
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
