@@ -49,12 +49,19 @@ def stream_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_watermarked_hourly_demand(spark: SparkSession, data_dir: str,
                                      lateness: str = "1 hour") -> DataFrame:
-    """Final hourly demand per zone; trips with far-off pickup dates go to a table beside it."""
+    """Final hourly demand per zone; trips with far-off pickup dates go to a table beside it.
+
+    All files that a run finds are one batch, so that their number and order do not matter.
+    Trips of later runs whose hour is closed by then go to a table of late trips.
+    """
     out = _out(spark, "watermarked_hourly_demand", data_dir)
-    stream = trip_stream(spark, table_path(data_dir, "trip_records"))
+    stream = trip_stream(spark, table_path(data_dir, "trip_records"), max_files_per_trigger=None)
     period = jobs.usual_period(trips(spark, data_dir))
     jobs._run(jobs.start_misdated_trips(stream, os.path.join(out, "misdated"),
                                         os.path.join(out, "misdated_checkpoint"), period))
+    closed = jobs.closed_until(spark, os.path.join(out, "checkpoint"))
+    jobs._run(jobs.start_late_trips(stream, os.path.join(out, "late"),
+                                    os.path.join(out, "late_checkpoint"), period, closed))
     jobs._run(jobs.start_watermarked_demand(stream, os.path.join(out, "demand"),
                                             os.path.join(out, "checkpoint"), lateness, period))
     return spark.read.schema(PANEL_SCHEMA).parquet(os.path.join(out, "demand")).select(

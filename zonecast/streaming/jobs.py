@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -192,6 +193,31 @@ def start_misdated_trips(stream: DataFrame, out: str, checkpoint: str, period: t
     return w.start(out)
 
 
+def closed_until(spark: SparkSession, checkpoint: str) -> int | None:
+    """The watermark that a stopped query goes on with, in microseconds; None before its first run."""
+    try:
+        offsets = spark.read.text(os.path.join(checkpoint, "offsets"))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    found = F.regexp_extract("value", r'"batchWatermarkMs":(\d+)', 1).try_cast("long")
+    return (offsets.agg(F.max(found)).first()[0] or 0) * 1000
+
+
+def start_late_trips(stream: DataFrame, out: str, checkpoint: str, period: tuple[int, int] | None,
+                     closed: int | None, available_now: bool = True) -> StreamingQuery:
+    """Clean trips within ``period`` whose hour was closed before they arrived, unchanged."""
+    hour = 3_600_000_000
+    pickup = wallclock_micros("tpep_pickup_datetime")
+    late = F.lit(False) if closed is None else pickup - F.pmod(pickup, F.lit(hour)) + hour <= closed
+    w = (stream.where(clean_trip_filter() & _within(period) & late).writeStream.format("parquet")
+         .option("checkpointLocation", checkpoint))
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start(out)
+
+
 def start_watermarked_demand(stream: DataFrame, out: str, checkpoint: str, lateness: str,
                              period: tuple[int, int] | None = None,
                              available_now: bool = True) -> StreamingQuery:

@@ -8,12 +8,15 @@ from zonecast.schemas import TRIP_SCHEMA
 
 
 def trip_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                max_files_per_trigger: int = 1000) -> DataFrame:
+                max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Trip records of a Parquet file or folder as a stream, with the declared schema.
 
-    ``glob`` limits a folder to the files whose names match.
+    ``glob`` limits a folder to the files whose names match. Without ``max_files_per_trigger``
+    all files there are form one batch.
     """
-    reader = spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(TRIP_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     # Spark takes a plain path for a folder; a pattern that only this path matches may be a file
