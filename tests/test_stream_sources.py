@@ -26,3 +26,14 @@ def test_hourly_demand_does_not_depend_on_the_number_of_files(spark, scratch, mo
     again = {r.pickup_hour: r.demand_count for r in streams.stream_watermarked_hourly_demand(spark, scratch).collect()}
     late = spark.read.parquet(streams._out(spark, "watermarked_hourly_demand", scratch) + "/late")
     assert again == found and [r.tpep_pickup_datetime for r in late.collect()] == [start + dt.timedelta(hours=5)]
+
+
+def test_a_thin_start_of_the_history_counts(spark, scratch):
+    start = dt.datetime(2023, 1, 1)
+    thin = [trip(start + dt.timedelta(days=d), 1) for d in range(20)]
+    busy = [trip(start + dt.timedelta(days=200, hours=h), 1) for h in range(100) for _ in range(30)]
+    impossible = [trip(dt.datetime(year, 1, 1), 1) for year in (1999, 2098)]  # made-up wrong clocks
+    trips_df(spark, thin + busy + impossible).write.parquet(f"{scratch}/trip_records.parquet")
+    found = {r.pickup_hour: r.demand_count for r in streams.stream_watermarked_hourly_demand(spark, scratch).collect()}
+    assert found == {**{start + dt.timedelta(days=d): 1 for d in range(20)},
+                     **{start + dt.timedelta(days=200, hours=h): 30 for h in range(98)}}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.config import table_path, work_dir
 from zonecast.plans.common import trips
 from zonecast.schemas import (HOTSPOT_SCHEMA, MODEL_TABLE_COLUMNS, MODEL_TABLE_SCHEMA,
-                              PANEL_COLUMNS, PANEL_SCHEMA)
+                              PANEL_COLUMNS, PANEL_SCHEMA, TRIP_SCHEMA)
 from zonecast.streaming import jobs
 from zonecast.streaming.sources import trip_stream
 
@@ -51,6 +51,8 @@ def stream_watermarked_hourly_demand(spark: SparkSession, data_dir: str,
                                      lateness: str = "1 hour") -> DataFrame:
     """Final hourly demand per zone; trips with far-off pickup dates go to a table beside it.
 
+    Those of them with a possible date are counted in the result, but never move the watermark.
+
     All files that a run finds are one batch, so that their number and order do not matter.
     Trips of later runs whose hour is closed by then go to a table of late trips.
     """
@@ -64,5 +66,5 @@ def stream_watermarked_hourly_demand(spark: SparkSession, data_dir: str,
                                     os.path.join(out, "late_checkpoint"), period, closed))
     jobs._run(jobs.start_watermarked_demand(stream, os.path.join(out, "demand"),
                                             os.path.join(out, "checkpoint"), lateness, period))
-    return spark.read.schema(PANEL_SCHEMA).parquet(os.path.join(out, "demand")).select(
-        *PANEL_COLUMNS)
+    return jobs.with_outside_trips(spark.read.schema(PANEL_SCHEMA).parquet(os.path.join(out, "demand")),
+                                   spark.read.schema(TRIP_SCHEMA).parquet(os.path.join(out, "misdated")))

@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.functions.predicates import clean_trip_filter
-from zonecast.functions.time import wallclock_micros
+from zonecast.functions.time import ntz, wallclock_micros
 from zonecast.operators.cleaning import CLEAN_TRIP_COLUMNS, clean_trips, quarantined_trips
 from zonecast.operators.features import model_table
-from zonecast.operators.panel import sums_to_panel
+from zonecast.operators.panel import sums_to_panel, zone_hour_demand
 from zonecast.operators.rankings import hotspots
 from zonecast.schemas import PANEL_COLUMNS
 from zonecast.sources.tables import table_exists
 
+FIRST_PICKUP = "2009-01-01"  # the published taxi trip records begin here
+
 
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
@@ -193,6 +195,20 @@ def start_misdated_trips(stream: DataFrame, out: str, checkpoint: str, period: t
     return w.start(out)
 
 
+def with_outside_trips(demand: DataFrame, outside: DataFrame) -> DataFrame:
+    """``demand`` with the hours of the clean trips left out of it, save those of impossible dates.
+
+    Impossible are pickups before the first trip records and after today.
+    """
+    pickup = F.col("tpep_pickup_datetime")
+    dated = outside.where((pickup >= ntz(FIRST_PICKUP)) & (pickup < F.date_add(F.current_date(), 2).cast("timestamp_ntz")))
+    count = F.sum("demand_count")
+    means = [F.when(F.count("*") == 1, F.max(c)).otherwise(F.sum(F.col(c) * F.col("demand_count")) / count).alias(c)
+             for c in ("avg_trip_distance", "avg_fare", "avg_total_amount")]
+    return (demand.select(*PANEL_COLUMNS).union(zone_hour_demand(clean_trips(dated)).select(*PANEL_COLUMNS))
+            .groupBy("pickup_zone", "pickup_hour").agg(count.alias("demand_count"), *means).select(*PANEL_COLUMNS))
+
+
 def closed_until(spark: SparkSession, checkpoint: str) -> int | None:
     """The watermark that a stopped query goes on with, in microseconds; None before its first run."""
     try:
