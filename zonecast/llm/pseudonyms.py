@@ -20,14 +20,16 @@ FIRST_DAY, DAYS = "1900-01-01", (250, 292)
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
+    "abroad": r"(?<![\w+])(?:\+[1-9]\d{0,2}[ ./-]?(?:\(0\) ?|\()?\d(?:\)? ?[./-]?\d){6,11}"
+              r"|0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})|0[1-9]\d{1,3}[ /]\d{6,8})(?![\w-])",
     "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|3\d{3}[ -]\d{6}[ -]\d{5})(?![\w-])",
     "ssn": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])",
-    "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w/-])",
+    "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?:(?![\w/-])|(?=T\d\d:))",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
 }
 # each alternative is tried only where its first sign can stand
 ANY = r"(?=[\w.%+(-])(?:" + "|".join(
-    PATTERNS[kind] for kind in ("card", "email", "phone", "ssn", "date", "address")) + ")"
+    PATTERNS[kind] for kind in ("card", "email", "phone", "abroad", "ssn", "date", "address")) + ")"
 
 
 def _drawn(key: str, kind: str, value: Column, turn: Column, size: int) -> Column:
@@ -92,6 +94,21 @@ def _card(key: str, match: Column, digits: Column) -> Column:
     return F.when(_check_sum(digits, True) % 10 == 0, in_layout(match, whole))
 
 
+def _day_first(key: str, match: Column) -> Column:
+    """Dates that only day/month/year can mean, permuted among themselves.
+
+    The permutation of all days is repeated until it meets such a date again.
+    """
+    first, form = F.lit(FIRST_DAY).cast("date"), "dd/MM/yyyy"
+    date = lambda day: F.date_add(first, day.cast("int"))
+    moved = lambda day: _let(permuted(key, "day first", F.floor(day / DAYS[1]), day % DAYS[1], DAYS),
+                             lambda h: h["l"] * DAYS[1] + h["r"])
+    day = F.datediff(F.try_to_timestamp(match, F.lit(form)).cast("date"), first).cast("long")
+    return _let(day, lambda d: F.when(d.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(date(F.aggregate(
+        F.sequence(F.lit(1), F.lit(100)), moved(d),
+        lambda at, _: F.when(F.dayofmonth(date(at)) <= 12, moved(at)).otherwise(at))), form)))
+
+
 def _date(key: str, match: Column) -> Column:
     out = F.lit(None).cast("string")
     for sign, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d\.", "dd.MM.yyyy"), (r"^\d\d/", "MM/dd/yyyy")):
@@ -101,7 +118,7 @@ def _date(key: str, match: Column) -> Column:
             _let(permuted(key, "date", F.floor(d / DAYS[1]), d % DAYS[1], DAYS), lambda h: F.date_format(
                 F.date_add(F.lit(FIRST_DAY).cast("date"), (h["l"] * DAYS[1] + h["r"]).cast("int")), form))))
         out = F.when(match.rlike(sign), moved).otherwise(out)
-    return out
+    return F.when(match.rlike(r"^(?:1[3-9]|[23]\d)/"), _day_first(key, match)).otherwise(out)
 
 
 def _address(key: str, match: Column) -> Column:
@@ -120,9 +137,13 @@ def pseudonym(key: str, match: Column) -> Column:
                     F.lit("@example.invalid"))
     last_ten = F.substring(digits, F.length(digits) - 9, F.lit(10))
     phone = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), permuted_digits(key, "phone", last_ten, range(10, 11)))
+    kept = F.when(match.startswith("+"), 2).otherwise(1)
+    abroad = F.concat(F.substring(digits, F.lit(1), kept), _let(
+        F.substring(digits, kept + 1, F.length(digits)), lambda rest: permuted_digits(key, "abroad", rest, range(6, 15))))
     return (F.when(F.contains(match, F.lit("@")), name)
             .when(whole("card"), _card(key, match, digits))
             .when(whole("phone"), in_layout(match, phone))
+            .when(whole("abroad"), in_layout(match, abroad))
             .when(whole("ssn"), in_layout(match, permuted_digits(key, "ssn", digits, range(9, 10))))
             .when(whole("date"), _date(key, match))
             .when(whole("address"), _address(key, match)))
