@@ -96,7 +96,7 @@ def shingle_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> tuple[np
     """
     count = np.diff(starts)
     joined = np.zeros(len(words), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(words))):
         joined[:len(words) - k] += words[k:] * np.uint64(2 * k + 3) ** np.uint64(5)
     whole = np.ones(len(words), bool)
     for k in range(1, size):
