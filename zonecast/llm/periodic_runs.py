@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonecast.llm.columns import unused_name
 from zonecast.llm.text_arrays import mix, shingle_hashes, text_blocks, word_hashes
 
 MIN_WORDS = 12
@@ -225,11 +226,11 @@ def add_runs(docs: DataFrame, text_col: str = "text", runs_col: str = "runs",
     and blank texts have no runs and collapse to the empty text. Repeated rows are kept; columns
     named as ``runs_col`` and ``collapsed_col`` are replaced.
     """
-    # the struct is a column of its own, so that texts are searched once for both results
     others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in (runs_col.lower(), collapsed_col.lower())]
-    found = docs.select(*others, _found(F.col(text_col)).alias("_found_runs"))
-    return found.select(*others, F.col("_found_runs.runs").alias(runs_col),
-                        F.col("_found_runs.collapsed").alias(collapsed_col))
+    # one column for both results, so that texts are searched once
+    found = unused_name(docs, "found")
+    return docs.select(*others, _found(F.col(text_col)).alias(found)).select(
+        *others, F.col(f"{found}.runs").alias(runs_col), F.col(f"{found}.collapsed").alias(collapsed_col))
 
 
 def run_summary(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
