@@ -124,10 +124,12 @@ def test_schema_check_fails_before_any_job(spark):
     assert "trip_distance: string cannot be cast" in str(err.value)
 
 
-def test_schema_casts_stored_types(spark):
+def test_stored_types_are_widened_and_never_narrowed(spark):
     rows = [(D(2024, 1, 1, 3), 5, 1, 2, 3)]
     raw = spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, PULocationID bigint, "
                                 "trip_distance int, fare_amount int, total_amount int")
     out = apply_schema(raw, TRIP_SCHEMA, USED_TRIP_COLUMNS)
-    assert out.schema == TRIP_SCHEMA
+    wider = {f.name: f.dataType.simpleString() for f in TRIP_SCHEMA.fields} | {"PULocationID": "bigint"}
+    assert dict(out.dtypes) == wider
     assert out.first()["trip_distance"] == 1.0
+    assert clean_trips(out).schema["PULocationID"] == TRIP_SCHEMA["PULocationID"]

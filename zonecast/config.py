@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -33,9 +34,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         if not master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="zonecast-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="zonecast-"))
+        base = spark.sparkContext.getCheckpointDir()
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base, "zonecast", *parts)
@@ -46,6 +46,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return work_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def source_folder(spark: SparkSession, kind: str, name: str, data_dir: str) -> str:
+    """The folder of what the job ``name`` keeps for the tables in ``data_dir``, the same in every run."""
+    source = data_dir.rstrip("/") if ":" in data_dir else os.path.abspath(data_dir)
+    return work_dir(spark, kind, name, hashlib.sha1(source.encode()).hexdigest()[:12])
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of an input table stored as ``<data_dir>/<table>.parquet``."""
     return os.path.join(data_dir, f"{table}.parquet")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonecast.functions.predicates import clean_trip_condition, clean_trip_filter, rule_flags
 from zonecast.functions.time import hour_floor
-from zonecast.schemas import USED_TRIP_COLUMNS
+from zonecast.schemas import TRIP_SCHEMA, USED_TRIP_COLUMNS
+from zonecast.sources.trips import conform
 
 CLEAN_TRIP_COLUMNS = USED_TRIP_COLUMNS + ("pickup_zone", "pickup_hour")
 
@@ -17,12 +19,13 @@ def clean_trips(trips: DataFrame) -> DataFrame:
 
     Adds ``pickup_zone`` (the pickup location id) and ``pickup_hour`` (pickup
     wall-clock time truncated to the hour). There is no date-range, zone or
-    drop-off check, and repeated rows are kept as often as they occur.
+    drop-off check, and repeated rows are kept as often as they occur. The
+    columns have their declared types, whatever widths the trip files use.
     """
-    return (trips.select(*USED_TRIP_COLUMNS)
-            .where(clean_trip_filter())
+    used = T.StructType([TRIP_SCHEMA[name] for name in USED_TRIP_COLUMNS])
+    return (conform(trips.where(clean_trip_filter()), used)
             .withColumns({
-                "pickup_zone": F.col("PULocationID").cast("int"),
+                "pickup_zone": F.col("PULocationID"),
                 "pickup_hour": hour_floor("tpep_pickup_datetime"),
             }))
 

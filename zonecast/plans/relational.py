@@ -10,66 +10,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.config import DEFAULT_INTERVENTION, DEFAULT_TRAIN_CUTOFF, DEFAULT_TREATED_ZONES
-from zonecast.config import table_path, work_dir
+from zonecast.config import source_folder, table_path
 from zonecast.models.did import did_design as _did_design
 from zonecast.operators import cleaning, features, metrics, panel as panel_ops
 from zonecast.operators import profiling, rankings, splits, zone_profiles
 from zonecast.plans import common
 from zonecast.schemas import MODEL_TABLE_COLUMNS
-from zonecast.sources.tables import write_partitioned_by_day, write_table
-from zonecast.sources.trips import read_trips
+from zonecast.sources.tables import publish
+from zonecast.sources.trips import combined_trips, read_trips
 
 
 def build_panel_table(spark: SparkSession, trip_paths, panel_path: str) -> DataFrame:
-    """Read trips with the declared schema, clean, aggregate, overwrite the panel table.
+    """Read trips with the declared schema, clean, aggregate, publish the panel table.
 
     The schema check runs before any job starts, so a missing or uncastable
     used column fails the run before anything is written.
     """
     trips = read_trips(spark, trip_paths)
-    write_table(panel_ops.zone_hour_demand(cleaning.clean_trips(trips)), panel_path)
-    return spark.read.parquet(panel_path)
+    return publish(panel_ops.zone_hour_demand(cleaning.clean_trips(trips)), panel_path)
 
 
 def build_model_table(spark: SparkSession, trip_paths, panel_path: str,
                       model_path: str) -> DataFrame:
     """Write the panel, then the model table computed from the written panel."""
     written = build_panel_table(spark, trip_paths, panel_path)
-    write_table(features.model_table(written), model_path)
-    return spark.read.parquet(model_path).select(*MODEL_TABLE_COLUMNS)
+    return publish(features.model_table(written), model_path).select(*MODEL_TABLE_COLUMNS)
 
 
 def ingest_trip_files(spark: SparkSession, trip_paths, clean_path: str,
                       quarantine_path: str) -> DataFrame:
     """Clean trips partitioned by pickup date, dropped rows to a quarantine folder.
 
-    Both outputs are overwritten through Spark's commit protocol, so a rerun
-    after a stop leaves neither partial nor doubled output.
+    Both are published as new versions of their tables, so a rerun after a stop
+    leaves neither partial nor doubled output.
     """
     trips = read_trips(spark, trip_paths)
     clean = cleaning.clean_trips(trips).withColumn("pickup_date", F.to_date("pickup_hour"))
-    write_partitioned_by_day(clean, clean_path, "pickup_date")
-    write_table(cleaning.quarantined_trips(trips), quarantine_path)
-    return spark.read.parquet(clean_path).select(*cleaning.CLEAN_TRIP_COLUMNS)
+    publish(cleaning.quarantined_trips(trips), quarantine_path)
+    return publish(clean, clean_path, "pickup_date").select(*cleaning.CLEAN_TRIP_COLUMNS)
 
 
 # ---- jobs of (spark, data_dir) -------------------------------------------
 
 def trips_to_zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel_table(spark, table_path(data_dir, "trip_records"),
-                             work_dir(spark, "tables", "zone_hour_demand"))
+                             source_folder(spark, "tables", "zone_hour_demand", data_dir))
 
 
 def build_model_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_model_table(spark, table_path(data_dir, "trip_records"),
-                             work_dir(spark, "tables", "zone_hour_demand"),
-                             work_dir(spark, "tables", "model_data"))
+                             source_folder(spark, "tables", "zone_hour_demand", data_dir),
+                             source_folder(spark, "tables", "model_data", data_dir))
 
 
 def ingest_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_trip_files(spark, table_path(data_dir, "trip_records"),
-                             work_dir(spark, "tables", "clean_trips"),
-                             work_dir(spark, "tables", "quarantined_trips"))
+                             source_folder(spark, "tables", "clean_trips", data_dir),
+                             source_folder(spark, "tables", "quarantined_trips", data_dir))
+
+
+def combine_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month's trips and the reports of the week after as one table, and the panel over it.
+
+    The two differ in column types, spelling and columns. No row is cleaned, merged or dropped;
+    the demand panel over all of them is published beside the trips.
+    """
+    paths = [table_path(data_dir, name) for name in ("trip_records", "trip_feed")]
+    trips = publish(combined_trips(spark, paths), source_folder(spark, "tables", "combined_trips", data_dir))
+    publish(panel_ops.zone_hour_demand(cleaning.clean_trips(trips)),
+            source_folder(spark, "tables", "combined_zone_hour_demand", data_dir))
+    return trips
 
 
 def cleaning_rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +88,7 @@ def cleaning_rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     split = splits.split_label(common.model_data(spark, data_dir), DEFAULT_TRAIN_CUTOFF)
-    return profiling.table_shape(common.trips(spark, data_dir), split.select("split"))
+    return profiling.table_shape(combined_trips(spark, table_path(data_dir, "trip_records")), split.select("split"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

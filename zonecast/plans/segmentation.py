@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.config import work_dir
+from zonecast.config import source_folder
 from zonecast.models import clustering
 from zonecast.operators import rankings, zone_profiles
 from zonecast.operators.features import model_table_two_stage
 from zonecast.plans import common
-from zonecast.sources.tables import write_table
+from zonecast.sources.tables import publish
 
 SEGMENT_COLUMNS = ("pickup_zone",) + zone_profiles.PROFILE_FEATURES + ("cluster",)
 COMPACT_COLUMNS = ("pickup_zone",) + zone_profiles.COMPACT_FEATURES + ("cluster",)
@@ -31,11 +31,8 @@ def summarize_clusters(segments: DataFrame) -> DataFrame:
 def zone_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clustered zone profiles; the hotspot ranking is written beside them."""
     panel = common.materialized_panel(spark, data_dir)
-    write_table(rankings.hotspots(panel, 20), work_dir(spark, "tables", "hotspots"))
-    out = segment_zones(panel)
-    path = work_dir(spark, "tables", "zone_segments")
-    write_table(out, path)
-    return spark.read.parquet(path).select(*SEGMENT_COLUMNS)
+    publish(rankings.hotspots(panel, 20), source_folder(spark, "tables", "hotspots", data_dir))
+    return publish(segment_zones(panel), source_folder(spark, "tables", "zone_segments", data_dir)).select(*SEGMENT_COLUMNS)
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:

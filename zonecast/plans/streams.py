@@ -7,23 +7,21 @@ skipped and the result is the same.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.config import table_path, work_dir
+from zonecast.config import source_folder, table_path
 from zonecast.plans.common import trips
 from zonecast.schemas import (HOTSPOT_SCHEMA, MODEL_TABLE_COLUMNS, MODEL_TABLE_SCHEMA,
                               PANEL_COLUMNS, PANEL_SCHEMA, TRIP_SCHEMA)
+from zonecast.sources.trips import wide
 from zonecast.streaming import jobs
 from zonecast.streaming.sources import trip_stream
 
 
 def _out(spark: SparkSession, name: str, data_dir: str) -> str:
-    source = data_dir.rstrip("/") if ":" in data_dir else os.path.abspath(data_dir)
-    key = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return work_dir(spark, "streams", name, key)
+    return source_folder(spark, "streams", name, data_dir)
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +65,4 @@ def stream_watermarked_hourly_demand(spark: SparkSession, data_dir: str,
     jobs._run(jobs.start_watermarked_demand(stream, os.path.join(out, "demand"),
                                             os.path.join(out, "checkpoint"), lateness, period))
     return jobs.with_outside_trips(spark.read.schema(PANEL_SCHEMA).parquet(os.path.join(out, "demand")),
-                                   spark.read.schema(TRIP_SCHEMA).parquet(os.path.join(out, "misdated")))
+                                   spark.read.schema(wide(TRIP_SCHEMA)).parquet(os.path.join(out, "misdated")))
