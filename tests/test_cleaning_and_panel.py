@@ -132,4 +132,4 @@ def test_stored_types_are_widened_and_never_narrowed(spark):
     wider = {f.name: f.dataType.simpleString() for f in TRIP_SCHEMA.fields} | {"PULocationID": "bigint"}
     assert dict(out.dtypes) == wider
     assert out.first()["trip_distance"] == 1.0
-    assert clean_trips(out).schema["PULocationID"] == TRIP_SCHEMA["PULocationID"]
+    assert cleaning.clean_trips(out).schema["PULocationID"] == TRIP_SCHEMA["PULocationID"]

@@ -89,7 +89,7 @@ def test_saved_tree_model_reloads_with_equal_predictions(spark, folder, scratch)
     train, test = modeling.split_model_table(relational.build_model_data(spark, folder))
     path = os.path.join(scratch, "boosted_compact")
     model = trees.fit_or_load("boosted_compact", train, list(trees_features()), cache=False,
-                              save_path=path, maxIter=5)
+                              save_path=path, rounds=5)
     again = PipelineModel.load(path)
     a = [r["prediction"] for r in model.transform(test).orderBy("pickup_zone", "pickup_hour").collect()]
     b = [r["prediction"] for r in again.transform(test).orderBy("pickup_zone", "pickup_hour").collect()]
