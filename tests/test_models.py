@@ -63,16 +63,16 @@ def _did_rows(spark, noise=True):
 
 def test_did_recovers_planted_effect(spark):
     panel = _did_rows(spark, noise=False)
-    study = did.Study(1, (1,), None, D(2024, 1, 15))
-    fit = did.fit_studies(did.study_cells(panel, [study]))
+    study = did.one_study(spark, [1], D(2024, 1, 15))
+    fit = did.fit_studies(did.study_cells(panel, study))
     coefs = {r["term"]: r["coef"] for r in fit.collect()}
     assert coefs["treated_post"] == pytest.approx(5.0, abs=1e-8)
 
 
 def test_hc3_matches_row_level_formula(spark):
     panel = _did_rows(spark)
-    study = did.Study(1, (1,), None, D(2024, 1, 15))
-    fit = {r["term"]: r for r in did.fit_studies(did.study_cells(panel, [study])).collect()}
+    study = did.one_study(spark, [1], D(2024, 1, 15))
+    fit = {r["term"]: r for r in did.fit_studies(did.study_cells(panel, study)).collect()}
     pdf = panel.toPandas()
     n = len(pdf)
     hours = pdf["pickup_hour"].dt.hour.to_numpy()
@@ -94,6 +94,58 @@ def test_hc3_matches_row_level_formula(spark):
         assert fit[name]["std_err"] == pytest.approx(math.sqrt(cov[i, i]), rel=1e-8)
 
 
+def test_twenty_thousand_studies_in_one_pass(spark):
+    hours = [(zone, D(2024, 1, 1) + dt.timedelta(days=d), 5 + zone * (d % 3) + 4 * (zone == 1) * (d >= 6))
+             for zone in range(1, 5) for d in range(10)]
+    panel = spark.createDataFrame(hours, "pickup_zone int, pickup_hour timestamp_ntz, demand_count bigint")
+    register = spark.range(20_000).selectExpr(
+        "id AS study_id", "array(int(1 + id % 5), null, int(1 + id % 5)) AS treated_zones",
+        "IF(id % 2 = 0, null, array(int(2), int(3), int(1 + id % 5))) AS control_zones",
+        "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(int(id % 12)) AS intervention_start")
+    cells = did.study_cells(panel, register).cache()
+    sizes = {r["study_id"]: (r["t"], r["c"], r["p"]) for r in cells.groupBy("study_id").agg(
+        F.sum(F.col("n") * F.col("treated")).alias("t"), F.sum(F.col("n") * (1 - F.col("treated"))).alias("c"),
+        F.sum(F.col("n") * F.col("post")).alias("p")).collect()}
+    assert len(sizes) == 20_000
+    for study, (treated, controls, post) in sizes.items():
+        zone = 1 + study % 5
+        others = {1, 2, 3, 4} - {zone} if study % 2 == 0 else {2, 3} - {zone}
+        zones = len(others) + (zone < 5)
+        assert (treated, controls, post) == (10 * (zone < 5), 10 * len(others), zones * max(0, 10 - study % 12))
+    fits = did.fit_studies(cells.where("study_id < 60"))
+    assert {r["status"] for r in fits.select("status").distinct().collect()} == {
+        "ok", "no_treated_rows", "no_pre_period", "no_post_period"}
+
+
+def test_units_that_share_a_zone_and_a_start(spark):
+    rng = np.random.default_rng(2)
+    rows = [(zone, D(2024, 1, 1) + dt.timedelta(hours=h), int(n)) for zone in (1, 2, 3, 4)
+            for h, n in enumerate(rng.integers(1, 50, 100)) if (h + zone) % 7]
+    panel = spark.createDataFrame(rows, "pickup_zone int, pickup_hour timestamp_ntz, demand_count bigint")
+    sets = [[2, 3, 4], [2, 3], [4], [], [2, 9]]
+    starts = [D(2024, 1, 3), D(2024, 1, 1), D(2025, 1, 1)]
+    units = [(len(sets) * k + j, 1, start, own) for k, start in enumerate(starts) for j, own in enumerate(sets)]
+    fits = {r["unit_id"]: r for r in synthetic.fit_units(
+        panel, spark.createDataFrame([*units, (99, 77, starts[0], [1])], synthetic.UNIT_SCHEMA)).collect()}
+    assert set(fits) == {u[0] for u in units}
+    demand = {(zone, t): n for zone, t, n in rows}
+    hours = [t for zone, t, _ in rows if zone == 1]
+    for unit, _, start, own in units:
+        fit = fits[unit]
+        x = np.array([[demand.get((zone, t), 0) for zone in own] for t in hours], float).reshape(len(hours), -1)
+        y = np.array([demand[1, t] for t in hours], float)
+        pre = np.array([t < start for t in hours])
+        assert (fit["pre_hours"], fit["post_hours"]) == (pre.sum(), (~pre).sum())
+        if not own or not pre.any():
+            assert fit["weights"] is None and fit["avg_effect"] is None
+            continue
+        best, least, _ = simplex_least_squares(x[pre].T @ x[pre], x[pre].T @ y[pre], float(y[pre] @ y[pre]))
+        assert fit["loss"] == pytest.approx(least) and fit["weights"] == pytest.approx(best, abs=1e-6)
+        if (~pre).any():
+            effect = y[~pre] - x[~pre] @ best
+            assert (fit["avg_effect"], fit["post_rmse"]) == pytest.approx((effect.mean(), math.sqrt((effect ** 2).mean())))
+
+
 def test_simplex_weights_satisfy_kkt():
     rng = np.random.default_rng(0)
     X = rng.normal(size=(50, 6))
@@ -116,14 +168,15 @@ def test_synthetic_control_recovers_weights_and_effect(spark):
             rows.append((zone, t, int(v)))
     panel = spark.createDataFrame(rows, "pickup_zone int, pickup_hour timestamp_ntz, "
                                         "demand_count bigint")
-    unit = synthetic.Unit(1, 1, (10, 11, 12), start + dt.timedelta(hours=120))
-    units, donors = synthetic.unit_tables(spark, [unit])
-    weights = synthetic.synthetic_weights(panel, units, donors)
-    w = {r["donor_idx"]: r["weight"] for r in weights.collect()}
-    assert w[0] == pytest.approx(0.25, abs=1e-6)
-    assert w[1] == pytest.approx(0.75, abs=1e-6)
-    assert w[2] == pytest.approx(0.0, abs=1e-6)
-    eff = synthetic.synthetic_effects(panel, units, donors, weights)
+    units = spark.createDataFrame([(1, 1, start + dt.timedelta(hours=120), [10, 11, 12])], synthetic.UNIT_SCHEMA)
+    fit = synthetic.fit_units(panel, units)
+    weights = synthetic.donor_weights(fit)
+    w = {r["donor_zone"]: r["weight"] for r in weights.collect()}
+    assert w[10] == pytest.approx(0.25, abs=1e-6)
+    assert w[11] == pytest.approx(0.75, abs=1e-6)
+    assert w[12] == pytest.approx(0.0, abs=1e-6)
+    assert tuple(fit.select("pre_hours", "post_hours", "avg_effect", "post_rmse").first()) == pytest.approx((120, 120, 4.0, 4.0), abs=1e-4)
+    eff = synthetic.synthetic_effects(panel, units, weights)
     assert eff.agg(F.min("effect"), F.max("effect")).first() == pytest.approx((4.0, 4.0), abs=1e-5)
 
 

@@ -1,184 +1,138 @@
-"""Synthetic control on Spark: donor alignment, Gram sums, weights and effects.
+"""Synthetic control on Spark: donor alignment, shared moments, weights and effects.
 
 A unit is one treated zone with its donor zones and an intervention start.
 Donors are aligned to the treated zone's own panel hours; a donor without
-trips in such an hour counts 0. Because zeros add nothing to X'X or X'y,
-only actual donor rows at treated hours are joined. Each executor folds the
-per-hour donor vectors of its rows into a partial Gram matrix per unit
-(mapInPandas), and one aggregate adds the partials, so no pairs of donors
-are ever emitted as rows. Weights are then solved per unit in a grouped
-pandas task from a donors x donors system, and the post-period synthetic
-series is a join of donor rows with the weights plus one aggregate by hour.
+trips in such an hour counts 0.
+
+All that a unit's weights and its mean effect depend on are sums of products
+over hours: of the donors with each other, with the treated zone and with 1.
+Units with the same treated zone and start share these sums, whatever donors
+they have. Executors fold hours into partial sums (mapInPandas), one aggregate
+adds them up, and each unit then solves its own part of the system, once.
+Neither pairs of donors nor donor rows of single units are ever emitted.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from zonecast.functions.time import ntz
-from zonecast.models.simplex import simplex_least_squares
+from zonecast.models.simplex import loss, simplex_least_squares
 
-
-@dataclass(frozen=True)
-class Unit:
-    unit_id: int
-    treated_zone: int
-    donors: tuple[int, ...]
-    start: dt.datetime
-
-
-UNIT_SCHEMA = T.StructType([
-    T.StructField("unit_id", T.LongType()), T.StructField("treated_zone", T.IntegerType()),
-    T.StructField("start", T.TimestampNTZType())])
-DONOR_SCHEMA = T.StructType([
-    T.StructField("unit_id", T.LongType()), T.StructField("donor_zone", T.IntegerType()),
-    T.StructField("donor_idx", T.IntegerType())])
-
-
-def unit_tables(spark: SparkSession, units: Sequence[Unit]) -> tuple[DataFrame, DataFrame]:
-    u = spark.createDataFrame([(x.unit_id, x.treated_zone, x.start) for x in units], UNIT_SCHEMA)
-    d = spark.createDataFrame([(x.unit_id, z, i) for x in units for i, z in enumerate(x.donors)],
-                              DONOR_SCHEMA)
-    return u, d
+UNIT_SCHEMA = "unit_id bigint, treated_zone int, start timestamp_ntz, donors array<int>"
+MOMENT_SCHEMA = "treated_zone int, start timestamp_ntz, post boolean, i bigint, j bigint, v double"
+FIT_SCHEMA = ("unit_id bigint, donors array<int>, weights array<double>, loss double, converged boolean, "
+              "pre_hours bigint, post_hours bigint, avg_effect double, post_rmse double")
+FIT_COLUMNS = [field.split()[0] for field in FIT_SCHEMA.split(", ")]
+# Zones have their own ids in the sums; these stand for the constant 1 and the treated zone.
+ONE, TREATED = 1 << 40, (1 << 40) + 1
+UNITS_PER_TASK = 50
+_SHARED = ["treated_zone", "start"]
 
 
 def treated_rows(panel: DataFrame, units: DataFrame) -> DataFrame:
-    """(unit_id, pickup_hour, y, post) for every panel hour of each unit's treated zone."""
+    """(treated_zone, start, pickup_hour, y, post) for the panel hours of each treated zone and start."""
     p = panel.select(F.col("pickup_zone").alias("treated_zone"), "pickup_hour",
                      F.col("demand_count").cast("double").alias("y"))
-    return (p.join(units, "treated_zone")
-            .select("unit_id", "pickup_hour", "y",
-                    (F.col("pickup_hour") >= F.col("start")).alias("post")))
-
-
-def donor_rows(panel: DataFrame, donors: DataFrame, treated: DataFrame) -> DataFrame:
-    """(unit_id, donor_idx, pickup_hour, x, post) for donor panel rows at treated hours."""
-    p = panel.select(F.col("pickup_zone").alias("donor_zone"), "pickup_hour",
-                     F.col("demand_count").cast("double").alias("x"))
-    return (p.join(donors, "donor_zone")
-            .join(treated.select("unit_id", "pickup_hour", "post"), ["unit_id", "pickup_hour"])
-            .select("unit_id", "donor_idx", "donor_zone", "pickup_hour", "x", "post"))
-
-
-GRAM_SCHEMA = T.StructType([
-    T.StructField("unit_id", T.LongType()), T.StructField("i", T.IntegerType()),
-    T.StructField("j", T.IntegerType()), T.StructField("v", T.DoubleType())])
-
-
-def _partial_gram(batches):
-    """Fold per-hour donor vectors into one dense partial X'X per unit."""
-    acc: dict[int, np.ndarray] = {}
-    for pdf in batches:
-        for unit, part in pdf.groupby("unit_id"):
-            idx_lists = [np.asarray(v, dtype=np.int64) for v in part["idx"]]
-            x_lists = [np.asarray(v, dtype=float) for v in part["xs"]]
-            d = 1 + max((int(v.max()) for v in idx_lists if len(v)), default=-1)
-            if d == 0:
-                continue
-            dense = np.zeros((len(idx_lists), d))
-            for r, (ii, xx) in enumerate(zip(idx_lists, x_lists)):
-                dense[r, ii] = xx
-            g = acc.get(int(unit))
-            if g is None or g.shape[0] < d:
-                grown = np.zeros((d, d))
-                if g is not None:
-                    grown[:g.shape[0], :g.shape[0]] = g
-                g = grown
-            g[:d, :d] += dense.T @ dense
-            acc[int(unit)] = g
-    for unit, g in acc.items():
-        i, j = np.nonzero(np.triu(g))
-        if len(i):
-            yield pd.DataFrame({"unit_id": unit, "i": i.astype(np.int32),
-                                "j": j.astype(np.int32), "v": g[i, j]})
-
-
-def pre_period_system(treated: DataFrame, donors_at: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Gram entries (unit_id, i, j, v) of X'X and per-unit (c_i, yy, pre_hours)."""
-    pre_d = donors_at.where(~F.col("post"))
-    per_hour = pre_d.groupBy("unit_id", "pickup_hour").agg(
-        F.collect_list("donor_idx").alias("idx"), F.collect_list("x").alias("xs"))
-    gram = (per_hour.mapInPandas(_partial_gram, GRAM_SCHEMA)
-            .groupBy("unit_id", "i", "j").agg(F.sum("v").alias("v")))
-    pre_t = treated.where(~F.col("post"))
-    xty = (pre_d.join(pre_t.select("unit_id", "pickup_hour", "y"), ["unit_id", "pickup_hour"])
-           .groupBy("unit_id", "donor_idx").agg(F.sum(F.col("x") * F.col("y")).alias("c")))
-    yy = pre_t.groupBy("unit_id").agg(F.sum(F.col("y") * F.col("y")).alias("yy"),
-                                      F.count(F.lit(1)).alias("pre_hours"))
-    return gram, xty.join(yy, "unit_id", "right")
-
-
-WEIGHT_SCHEMA = T.StructType([
-    T.StructField("unit_id", T.LongType()), T.StructField("donor_idx", T.IntegerType()),
-    T.StructField("weight", T.DoubleType()), T.StructField("loss", T.DoubleType()),
-    T.StructField("pre_hours", T.LongType()), T.StructField("converged", T.BooleanType())])
-
-
-def solve_weights(system: DataFrame, n_donors: DataFrame) -> DataFrame:
-    """Per unit: weights on the simplex minimising the pre-period squared error.
-
-    ``system`` rows are tagged ``kind`` 'g' (i, j, v) or 'c' (i, v) or 'y'
-    (v = yy, pre_hours); ``n_donors`` gives each unit's donor count.
-    """
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        unit = int(pdf["unit_id"].iloc[0])
-        d = int(pdf["n_donors"].iloc[0])
-        q = np.zeros((d, d))
-        c = np.zeros(d)
-        yy, pre = 0.0, 0
-        for kind, i, j, v, ph in zip(pdf["kind"], pdf["i"], pdf["j"], pdf["v"], pdf["pre_hours"]):
-            if kind == "g":
-                q[int(i), int(j)] = q[int(j), int(i)] = v
-            elif kind == "c":
-                c[int(i)] = v
-            else:
-                yy, pre = float(v), int(ph)
-        w, f, ok = simplex_least_squares(q, c, yy)
-        return pd.DataFrame({"unit_id": unit, "donor_idx": np.arange(d, dtype=np.int32),
-                             "weight": w, "loss": f, "pre_hours": pre, "converged": ok})
-
-    return (system.join(n_donors, "unit_id")
-            .groupBy("unit_id").applyInPandas(solve, WEIGHT_SCHEMA))
-
-
-def synthetic_weights(panel: DataFrame, units: DataFrame, donors: DataFrame) -> DataFrame:
-    """(unit_id, donor_idx, weight, loss, pre_hours, converged) for units with pre hours."""
+    return p.join(units.select(*_SHARED).distinct(), "treated_zone").withColumn(
+        "post", F.col("pickup_hour") >= F.col("start"))
+
+
+def _partial_moments(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sums of products over the hours of a partition, by treated zone, start and period."""
+    sums: dict[tuple, dict] = {}
+    for rows in batches:
+        for key, part in rows.groupby([*_SHARED, "post"]):
+            zones = np.unique(np.concatenate([np.zeros(0, np.int64), *part["zones"]]).astype(np.int64))
+            x = np.zeros((len(part), len(zones) + 2))
+            for row, (own, values) in enumerate(zip(part["zones"], part["x"])):
+                x[row, np.searchsorted(zones, own)] = values
+            x[:, -2], x[:, -1] = 1.0, part["y"]
+            names = np.concatenate([zones, [ONE, TREATED]])
+            product = pd.DataFrame(x.T @ x, index=names, columns=names)
+            sums[key] = sums[key].add(product, fill_value=0.0) if key in sums else product
+    for (zone, start, post), product in sums.items():
+        full = product.fillna(0.0).to_numpy()
+        i, j = np.nonzero(np.triu(full))
+        names = product.index.to_numpy()
+        yield pd.DataFrame({"treated_zone": zone, "start": start, "post": post, "i": names[i], "j": names[j], "v": full[i, j]})
+
+
+def shared_moments(panel: DataFrame, units: DataFrame) -> DataFrame:
+    """(treated_zone, start, post, i, j, v): sums of products of i and j, donor zones, ONE or TREATED."""
     treated = treated_rows(panel, units)
-    donors_at = donor_rows(panel, donors, treated)
-    gram, cy = pre_period_system(treated, donors_at)
-    system = (gram.select("unit_id", F.lit("g").alias("kind"), "i", "j", "v",
-                          F.lit(None).cast("bigint").alias("pre_hours"))
-              .unionByName(cy.where(F.col("donor_idx").isNotNull()).select(
-                  "unit_id", F.lit("c").alias("kind"), F.col("donor_idx").alias("i"),
-                  F.lit(None).cast("int").alias("j"), F.col("c").alias("v"),
-                  F.lit(None).cast("bigint").alias("pre_hours")))
-              .unionByName(cy.select("unit_id", "yy", "pre_hours").distinct().select(
-                  "unit_id", F.lit("y").alias("kind"), F.lit(None).cast("int").alias("i"),
-                  F.lit(None).cast("int").alias("j"), F.col("yy").alias("v"), "pre_hours")))
-    n_donors = donors.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n_donors"))
-    return solve_weights(system, n_donors)
-
-
-def synthetic_effects(panel: DataFrame, units: DataFrame, donors: DataFrame,
-                      weights: DataFrame) -> DataFrame:
-    """(unit_id, pickup_hour, demand_count, synthetic_demand, effect) over post hours."""
-    treated = treated_rows(panel, units)
-    donors_at = donor_rows(panel, donors, treated).where(F.col("post"))
-    synth = (donors_at.join(weights.select("unit_id", "donor_idx", "weight"),
-                            ["unit_id", "donor_idx"])
-             .groupBy("unit_id", "pickup_hour")
-             .agg(F.sum(F.col("weight") * F.col("x")).alias("s")))
-    post = treated.where(F.col("post")).join(
-        weights.select("unit_id").distinct(), "unit_id")
-    return (post.join(synth, ["unit_id", "pickup_hour"], "left")
+    wanted = units.select(*_SHARED, F.explode("donors").alias("donor")).distinct()
+    rows = panel.select(F.col("pickup_zone").alias("donor"), "pickup_hour", F.col("demand_count").cast("double").alias("x"))
+    by_hour = (rows.join(wanted, "donor").join(treated.select(*_SHARED, "pickup_hour"), [*_SHARED, "pickup_hour"])
+               .groupBy(*_SHARED, "pickup_hour").agg(F.collect_list(F.struct("donor", "x")).alias("d")))
+    hours = treated.join(by_hour, [*_SHARED, "pickup_hour"], "left").select(
+        *_SHARED, "post", "y", F.coalesce("d.donor", F.array()).cast("array<bigint>").alias("zones"),
+        F.coalesce("d.x", F.array()).cast("array<double>").alias("x"))
+    return hours.mapInPandas(_partial_moments, MOMENT_SCHEMA).groupBy(*_SHARED, "post", "i", "j").agg(F.sum("v").alias("v"))
+
+
+def _solve(moments: pd.DataFrame, units: pd.DataFrame) -> pd.DataFrame:
+    """Weights and effects of units that share a treated zone and a start; none without panel rows."""
+    units = units if len(moments) else units[:0]
+    donors = [np.asarray(own, np.int64) for own in units["donors"]]
+    names = np.unique(np.concatenate([moments["i"], moments["j"], [ONE, TREATED], *donors]).astype(np.int64))
+    sums = np.zeros((2, len(names), len(names)))
+    side = moments["post"].to_numpy(dtype=int)
+    i, j = np.searchsorted(names, moments["i"]), np.searchsorted(names, moments["j"])
+    sums[side, i, j] = sums[side, j, i] = moments["v"]
+    pre, post = sums
+    n_pre, n_post = int(pre[-2, -2]), int(post[-2, -2])
+    out = []
+    for unit, own in zip(units["unit_id"], donors):
+        row = dict.fromkeys(FIT_COLUMNS) | {"unit_id": unit, "donors": own, "pre_hours": n_pre, "post_hours": n_post}
+        if len(own) and n_pre:
+            at = np.searchsorted(names, own)
+            square = np.ix_(at, at)
+            weights, row["loss"], row["converged"] = simplex_least_squares(pre[square], pre[at, -1], pre[-1, -1])
+            row["weights"] = weights
+            if n_post:
+                row["avg_effect"] = (post[-2, -1] - weights @ post[at, -2]) / n_post
+                row["post_rmse"] = np.sqrt(max(loss(post[square], post[at, -1], post[-1, -1], weights), 0.0) / n_post)
+        out.append(row)
+    return pd.DataFrame(out, columns=FIT_COLUMNS, dtype=object)
+
+
+def fit_units(panel: DataFrame, units: DataFrame) -> DataFrame:
+    """One row for each of ``units`` (unit_id, treated_zone, start, donors) whose treated zone has panel rows.
+
+    Weights are non-negative, add up to 1 and minimise the squared error before the start; they
+    are null without donors or hours before it. Effects are means over the hours from the start on.
+    """
+    number = F.row_number().over(Window.partitionBy(*_SHARED).orderBy("unit_id"))
+    tasks = units.withColumn("task", F.floor(number / UNITS_PER_TASK))
+    parts = tasks.select(*_SHARED, F.col("task").alias("part")).distinct()
+    # a fixed number of partitions, since adaptive execution would put these few rows into one task
+    n = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moments = shared_moments(panel, units).join(parts, _SHARED).repartition(n, *_SHARED, "part")
+    return moments.groupBy(*_SHARED, "part").cogroup(
+        tasks.repartition(n, *_SHARED, "task").groupBy(*_SHARED, "task")).applyInPandas(_solve, FIT_SCHEMA)
+
+
+def donor_weights(fits: DataFrame) -> DataFrame:
+    """(unit_id, donor_zone, weight, loss, pre_hours, converged) for every donor of every fitted unit."""
+    return fits.select("unit_id", "loss", "pre_hours", "converged",
+                       F.inline(F.arrays_zip(F.col("donors").alias("donor_zone"), F.col("weights").alias("weight")))).where(
+        "weight is not null").select("unit_id", "donor_zone", "weight", "loss", "pre_hours", "converged")
+
+
+def synthetic_effects(panel: DataFrame, units: DataFrame, weights: DataFrame) -> DataFrame:
+    """(unit_id, pickup_hour, demand_count, synthetic_demand, effect) over the hours from the start on."""
+    treated = (treated_rows(panel, units).where("post").join(units.select("unit_id", *_SHARED), _SHARED)
+               .join(weights.select("unit_id").distinct(), "unit_id"))
+    donors = panel.select(F.col("pickup_zone").alias("donor_zone"), "pickup_hour", F.col("demand_count").alias("x"))
+    synthetic = (donors.join(weights, "donor_zone").groupBy("unit_id", "pickup_hour")
+                 .agg(F.sum(F.col("weight") * F.col("x")).alias("s")))
+    return (treated.join(synthetic, ["unit_id", "pickup_hour"], "left")
             .select("unit_id", "pickup_hour", F.col("y").cast("bigint").alias("demand_count"),
                     F.coalesce("s", F.lit(0.0)).alias("synthetic_demand"))
             .withColumn("effect", F.col("demand_count") - F.col("synthetic_demand")))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +21,7 @@ from zonecast.sources.tables import write_table
 def top_three_did(table: DataFrame, start: str = DEFAULT_INTERVENTION) -> DataFrame:
     """DiD for the three busiest zones of ``table``; no rows if a group is empty."""
     treated = [int(r["pickup_zone"]) for r in rankings.top_zones(table, 3).collect()]
-    study = did.Study(1, tuple(treated), None, dt.datetime.fromisoformat(start))
-    fit = did.fit_studies(did.study_cells(table, [study]))
+    fit = did.fit_studies(did.study_cells(table, did.one_study(table.sparkSession, treated, start)))
     return fit.where((F.col("status") == "ok") & F.col("term").isNotNull()).select(*TERM_COLUMNS)
 
 
