@@ -1,6 +1,9 @@
-"""Names for columns that an operator adds for its own use."""
+"""Names for columns that an operator adds for its own use, and values that expressions use again."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def unused_name(df: DataFrame, wish: str) -> str:
@@ -9,3 +12,8 @@ def unused_name(df: DataFrame, wish: str) -> str:
     while wish.lower() in taken:
         wish += "_"
     return wish
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once."""
+    return F.element_at(F.transform(F.array(value), body), 1)

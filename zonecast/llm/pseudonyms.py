@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.config import table_path
+from zonecast.llm.columns import let, unused_name
 from zonecast.llm.spans import matches_and_gaps
 
 ROUNDS = 8
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "abroad": r"(?<![\w+])(?:\+[1-9]\d{0,2}[ ./-]?(?:\(0\) ?|\()?\d(?:\)? ?[./-]?\d){6,11}"
               r"|0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})|0[1-9]\d{1,3}[ /]\d{6,8})(?![\w-])",
@@ -27,7 +28,8 @@ PATTERNS = {
     "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?:(?![\w/-])|(?=T\d\d:))",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
 }
-# each alternative is tried only where its first sign can stand
+# Groups that repeat without a bound are possessive: others take stack for every repeat. Each
+# alternative is tried only where its first sign can stand.
 ANY = r"(?=[\w.%+(-])(?:" + "|".join(
     PATTERNS[kind] for kind in ("card", "email", "phone", "abroad", "ssn", "date", "address")) + ")"
 
@@ -52,18 +54,13 @@ def permuted(key: str, kind: str, left: Column, right: Column, sizes: tuple[int,
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turned)
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is worked out once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def permuted_digits(key: str, kind: str, digits: Column, lengths: range) -> Column:
     """Digits of one of the given lengths, permuted among all strings of that length."""
     out = F.lit(None).cast("string")
     for n in lengths:
         a, b = n // 2, n - n // 2
         halves = permuted(key, f"{kind}{n}", F.substring(digits, 1, a), F.substring(digits, a + 1, b), (10**a, 10**b))
-        joined = _let(halves, lambda h: F.concat(
+        joined = let(halves, lambda h: F.concat(
             F.lpad(h["l"].cast("string"), a, "0"), F.lpad(h["r"].cast("string"), b, "0")))
         out = F.when(F.length(digits) == n, joined).otherwise(out)
     return out
@@ -90,40 +87,42 @@ def in_layout(layout: Column, digits: Column) -> Column:
 
 def _card(key: str, match: Column, digits: Column) -> Column:
     payload = permuted_digits(key, "card", F.substring(digits, F.lit(1), F.length(digits) - 1), range(12, 19))
-    whole = _let(payload, lambda p: F.concat(p, ((10 - _check_sum(p, False) % 10) % 10).cast("string")))
+    whole = let(payload, lambda p: F.concat(p, ((10 - _check_sum(p, False) % 10) % 10).cast("string")))
     return F.when(_check_sum(digits, True) % 10 == 0, in_layout(match, whole))
 
 
-def _day_first(key: str, match: Column) -> Column:
-    """Dates that only day/month/year can mean, permuted among themselves.
-
-    The permutation of all days is repeated until it meets such a date again.
-    """
-    first, form = F.lit(FIRST_DAY).cast("date"), "dd/MM/yyyy"
-    date = lambda day: F.date_add(first, day.cast("int"))
-    moved = lambda day: _let(permuted(key, "day first", F.floor(day / DAYS[1]), day % DAYS[1], DAYS),
-                             lambda h: h["l"] * DAYS[1] + h["r"])
-    day = F.datediff(F.try_to_timestamp(match, F.lit(form)).cast("date"), first).cast("long")
-    return _let(day, lambda d: F.when(d.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(date(F.aggregate(
-        F.sequence(F.lit(1), F.lit(100)), moved(d),
-        lambda at, _: F.when(F.dayofmonth(date(at)) <= 12, moved(at)).otherwise(at))), form)))
+def _ssn(key: str, match: Column, digits: Column) -> Column:
+    """Numbers whose area, group and serial are all in use, permuted among themselves."""
+    area, group, serial = (F.substring(digits, at, n).cast("long") for at, n in ((1, 3), (4, 2), (6, 4)))
+    rank = area - 1 - (area > 666).cast("int")
+    moved = permuted(key, "ssn", rank * 99 + group - 1, serial - 1, (898 * 99, 9999))
+    return in_layout(match, let(moved, lambda h: let(F.floor(h["l"] / 99) + 1, lambda a: F.concat(
+        F.lpad((a + (a >= 666).cast("int")).cast("string"), 3, "0"),
+        F.lpad((h["l"] % 99 + 1).cast("string"), 2, "0"), F.lpad((h["r"] + 1).cast("string"), 4, "0")))))
 
 
 def _date(key: str, match: Column) -> Column:
-    out = F.lit(None).cast("string")
-    for sign, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d\.", "dd.MM.yyyy"), (r"^\d\d/", "MM/dd/yyyy")):
-        day = F.datediff(F.try_to_timestamp(match, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        moved = _let(day, lambda d: F.when(
-            d.between(0, DAYS[0] * DAYS[1] - 1),
-            _let(permuted(key, "date", F.floor(d / DAYS[1]), d % DAYS[1], DAYS), lambda h: F.date_format(
-                F.date_add(F.lit(FIRST_DAY).cast("date"), (h["l"] * DAYS[1] + h["r"]).cast("int")), form))))
-        out = F.when(match.rlike(sign), moved).otherwise(out)
-    return F.when(match.rlike(r"^(?:1[3-9]|[23]\d)/"), _day_first(key, match)).otherwise(out)
+    """A date in the format of ``match``; equal dates have equal pseudonyms in all formats.
+
+    Days up to the 12th and later ones are permuted apart, by repeating the permutation of all
+    days until it meets the same part again. So 25/12/1990 stays a date that only
+    day/month/year can mean.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    early = lambda day: F.dayofmonth(F.date_add(first, day.cast("int"))) <= 12
+    moved = lambda day: let(permuted(key, "date", F.floor(day / DAYS[1]), day % DAYS[1], DAYS), lambda h: h["l"] * DAYS[1] + h["r"])
+    walked = lambda day: F.aggregate(F.sequence(F.lit(1), F.lit(100)), moved(day), lambda at, _: F.when(
+        early(at) == early(day), at).otherwise(moved(at)))
+    form = (F.when(match.rlike(r"^\d{4}-"), "yyyy-MM-dd").when(match.rlike(r"^\d\d\."), "dd.MM.yyyy")
+            .when(match.rlike(r"^(?:1[3-9]|[23]\d)/"), "dd/MM/yyyy").otherwise("MM/dd/yyyy"))
+    day = F.datediff(F.try_to_timestamp(match, form).cast("date"), first).cast("long")
+    return let(day, lambda d: F.when(d.between(0, DAYS[0] * DAYS[1] - 1), F.call_function(
+        "date_format", F.date_add(first, walked(d).cast("int")), form)))
 
 
 def _address(key: str, match: Column) -> Column:
     parts = F.transform(F.split(match, r"\."), lambda p: p.cast("int"))
-    moved = _let(parts, lambda p: _let(
+    moved = let(parts, lambda p: let(
         permuted(key, "address", p[0] * 256 + p[1], p[2] * 256 + p[3], (65536, 65536)),
         lambda h: F.concat_ws(".", F.floor(h["l"] / 256), h["l"] % 256, F.floor(h["r"] / 256), h["r"] % 256)))
     return F.when(F.forall(parts, lambda p: p < 256), moved)
@@ -138,13 +137,13 @@ def pseudonym(key: str, match: Column) -> Column:
     last_ten = F.substring(digits, F.length(digits) - 9, F.lit(10))
     phone = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), permuted_digits(key, "phone", last_ten, range(10, 11)))
     kept = F.when(match.startswith("+"), 2).otherwise(1)
-    abroad = F.concat(F.substring(digits, F.lit(1), kept), _let(
+    abroad = F.concat(F.substring(digits, F.lit(1), kept), let(
         F.substring(digits, kept + 1, F.length(digits)), lambda rest: permuted_digits(key, "abroad", rest, range(6, 15))))
     return (F.when(F.contains(match, F.lit("@")), name)
             .when(whole("card"), _card(key, match, digits))
             .when(whole("phone"), in_layout(match, phone))
             .when(whole("abroad"), in_layout(match, abroad))
-            .when(whole("ssn"), in_layout(match, permuted_digits(key, "ssn", digits, range(9, 10))))
+            .when(whole("ssn"), _ssn(key, match, digits))
             .when(whole("date"), _date(key, match))
             .when(whole("address"), _address(key, match)))
 
@@ -154,16 +153,17 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     dates and internet addresses in the texts.
 
     E-mail addresses, which have no fixed format, become keyed digests. Texts without such data
-    stay as they are; null stays null. ``count_col`` counts the replaced values, in place of a
-    column of that name.
+    stay as they are; null stays null. Repeated rows are kept, and an empty table gives an empty
+    one. ``count_col`` counts the replaced values, in place of a column of that name.
     """
     found, gaps = matches_and_gaps(F.col(text_col), ANY)
     changed = F.transform(found, lambda match: F.struct(match.alias("old"), pseudonym(key, match).alias("new")))
-    rows = docs.withColumn("_private", F.when(F.size(found) > 0, changed))
-    text = F.array_join(F.zip_with(gaps, "_private", lambda gap, m: F.concat(
+    private = unused_name(docs, "private")
+    rows = docs.withColumn(private, F.when(F.size(found) > 0, changed))
+    text = F.array_join(F.zip_with(gaps, private, lambda gap, m: F.concat(
         gap, F.coalesce(m["new"], m["old"], F.lit("")))), "")
-    count = F.coalesce(F.size(F.filter("_private", lambda m: m["new"].isNotNull())), F.lit(0)).cast("long")
-    replaced = F.when(F.col("_private").isNotNull(), text).otherwise(F.col(text_col))
+    count = F.coalesce(F.size(F.filter(private, lambda m: m["new"].isNotNull())), F.lit(0)).cast("long")
+    replaced = F.when(F.col(private).isNotNull(), text).otherwise(F.col(text_col))
     return rows.select(*[replaced.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != count_col],
                        *([count.alias(count_col)] if count_col else []))
 

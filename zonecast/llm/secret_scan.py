@@ -1,7 +1,8 @@
 """Find secrets in texts, each distinct text and rule version once.
 
 Texts are addressed by the digest of their content, so copies and unchanged versions are one
-blob. A ledger notes which rules, in which version, have read each blob, and what they found.
+blob. A ledger notes which rules, in which version, have read each blob, and what each found;
+what an earlier version of a rule found does not count any more.
 A scan reads only blobs that some present rule has not seen, with those rules alone, adds its
 rows to the ledger and joins all findings back to every row that holds the blob.
 """
@@ -15,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.config import run_folder, table_path
+from zonecast.llm.columns import let
 from zonecast.llm.components import stored
 from zonecast.llm.spans import match_spans
 
 _FINDINGS = "array<struct<start:int,kind:string,end:int>>"
-_LEDGER = f"blob binary, scanned array<string>, findings {_FINDINGS}"
+_LEDGER = "blob binary, rules array<string>, found array<struct<start:int,kind:string,end:int,rule:string>>"
 
 
 @dataclass(frozen=True)
@@ -60,27 +62,29 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     paths = stored(rows.select("id", F.unhex(F.sha2("text", 256)).alias("blob")), "paths")
     spark.createDataFrame([], _LEDGER).write.mode("append").parquet(ledger)
     read = spark.read.schema(_LEDGER).parquet(ledger)
-    seen = read.groupBy("blob").agg(F.flatten(F.collect_list("scanned")).alias("seen"))
+    seen = read.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
     every = F.array(*[F.lit(rule.key) for rule in rules])
     unseen = (paths.groupBy("blob").agg(F.min("id").alias("id")).join(seen, "blob", "left")
-              .select("id", "blob", F.array_except(every, F.coalesce("seen", F.array().cast("array<string>"))).alias("scanned"))
-              .where(F.size("scanned") > 0))
+              .select("id", "blob", F.array_except(every, F.coalesce("seen", F.array().cast("array<string>"))).alias("rules"))
+              .where(F.size("rules") > 0))
     empty = F.array().cast(_FINDINGS)
-    found = F.concat(*[
-        F.when(F.array_contains("scanned", rule.key),
-               match_spans(F.col("text"), rule.pattern, rule.kind, rule.keep)).otherwise(empty)
-        for rule in rules])
-    (rows.join(unseen, "id").select("blob", "scanned", found.alias("findings"))
+    by_rule = lambda rule: F.transform(
+        F.when(F.array_contains("rules", rule.key), match_spans(F.col("text"), rule.pattern, rule.kind, rule.keep)).otherwise(empty),
+        lambda f: F.struct(f["start"], f["kind"], f["end"], F.lit(rule.key).alias("rule")))
+    (rows.join(unseen, "id").select("blob", "rules", F.concat(*map(by_rule, rules)).alias("found"))
      .write.mode("append").parquet(ledger))
 
     place = {rule.kind: k for k, rule in enumerate(rules)}
-    current = F.arrays_overlap("scanned", every)
+    current = F.transform(F.filter("found", lambda f: F.array_contains(every, f["rule"])),
+                          lambda f: F.struct(f["start"], f["kind"], f["end"]))
     order = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(
         F.array_position(kinds, a["kind"]) - F.array_position(kinds, b["kind"])).cast("int")
     kinds = F.array(*[F.lit(kind) for kind in place])
-    findings = (spark.read.schema(_LEDGER).parquet(ledger).where(current & (F.size("findings") > 0))
-                .groupBy("blob").agg(F.flatten(F.collect_list("findings")).alias("findings"))
-                .select("blob", F.array_sort("findings", order).alias("findings")))
+    # two scans at the same time may both have read a blob; equal findings, side by side once sorted, count once
+    once = lambda sorted_: F.filter(sorted_, lambda f, k: (k == 0) | (f != F.get(sorted_, k - 1)))
+    findings = (spark.read.schema(_LEDGER).parquet(ledger).select("blob", current.alias("findings")).where(F.size("findings") > 0)
+                .groupBy("blob").agg(F.flatten(F.collect_set("findings")).alias("findings"))
+                .select("blob", let(F.array_sort("findings", order), once).alias("findings")))
     return paths.join(findings, "blob", "left").select("id", F.coalesce("findings", empty).alias("findings"))
 
 
