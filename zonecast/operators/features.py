@@ -39,21 +39,27 @@ def history_features(df: DataFrame, key: str = "pickup_zone", order: str = "pick
     """Lags, trailing means and the trailing sample std of ``value`` per ``key``.
 
     Rolling statistics exclude the current row and are null unless the whole
-    window exists (the row's position exceeds the window length). They come
-    from bounded window frames in floating point, so counts of any size are
-    safe. Adds ``_pos``, the 1-based position of the row.
+    window exists (the row's position exceeds the window length). They are
+    differences of running totals, so a row costs the same whatever the window
+    length; the totals are exact decimals, so nothing is lost in a difference.
+    Adds ``_pos``, the 1-based position of the row.
     """
     w = Window.partitionBy(key).orderBy(order)
     v = F.col(value)
-    staged = df.withColumn("_pos", F.row_number().over(w))
-    pos = F.col("_pos")
-    before = lambda k: w.rowsBetween(-k, -1)
+    exact = lambda column: F.coalesce(column, F.lit(0)).cast("decimal(38,0)")
+    square = F.col(value).cast("decimal(19,0)") * F.col(value).cast("decimal(18,0)")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged = df.select("*", F.row_number().over(w).alias("_pos"), F.sum(exact(v)).over(so_far).cast("decimal(38,0)").alias("_sum"),
+                       F.sum(exact(square)).over(so_far).cast("decimal(38,0)").alias("_squares"))
+    before = lambda total, k: (F.lag(total, 1).over(w) - F.coalesce(F.lag(total, k + 1).over(w), F.lit(0))).cast("decimal(38,0)")
     cols = {f"lag_{k}": F.lag(v, k).over(w).cast("double") for k in lags}
+    sums = {k: F.when(F.col("_pos") > k, before("_sum", k)) for k in {*windows, std_window}}
     for k in windows:
-        cols[f"rolling_mean_{k}"] = F.when(pos > k, F.avg(v.cast("double")).over(before(k)))
-    cols[f"rolling_std_{std_window}"] = F.when(
-        pos > std_window, F.stddev_samp(v.cast("double")).over(before(std_window)))
-    return staged.withColumns(cols)
+        cols[f"rolling_mean_{k}"] = sums[k].cast("double") / k
+    k = std_window
+    spread = k * F.when(F.col("_pos") > k, before("_squares", k)) - sums[k] * sums[k]
+    cols[f"rolling_std_{k}"] = F.sqrt(spread.cast("double") / (k * (k - 1)))
+    return staged.withColumns(cols).drop("_sum", "_squares")
 
 
 def model_table(panel: DataFrame) -> DataFrame:
