@@ -15,6 +15,11 @@ def test_streams_read_a_table_in_one_file_or_many(spark, data_root, scratch):
         assert streams.stream_hotspots(spark, folder).count() == 20
 
 
+def test_a_stream_without_trips(spark, scratch):
+    trips_df(spark, []).write.parquet(f"{scratch}/trip_records.parquet")
+    assert streams.stream_clean_trips(spark, scratch).collect() == []
+
+
 def test_hourly_demand_does_not_depend_on_the_number_of_files(spark, scratch, monkeypatch):
     monkeypatch.setattr(streams, "trip_stream", functools.partial(streams.trip_stream, max_files_per_trigger=1))
     table, start = f"{scratch}/trip_records.parquet", dt.datetime(2024, 1, 1)

@@ -11,7 +11,10 @@ from zonecast.functions.time import hour_floor
 from zonecast.schemas import TRIP_SCHEMA, USED_TRIP_COLUMNS
 from zonecast.sources.trips import conform
 
-CLEAN_TRIP_COLUMNS = USED_TRIP_COLUMNS + ("pickup_zone", "pickup_hour")
+USED_TRIP_SCHEMA = T.StructType([TRIP_SCHEMA[name] for name in USED_TRIP_COLUMNS])
+CLEAN_TRIP_SCHEMA = T.StructType([*USED_TRIP_SCHEMA.fields, T.StructField("pickup_zone", T.IntegerType()),
+                                  T.StructField("pickup_hour", T.TimestampNTZType())])
+CLEAN_TRIP_COLUMNS = tuple(CLEAN_TRIP_SCHEMA.fieldNames())
 
 
 def clean_trips(trips: DataFrame) -> DataFrame:
@@ -22,8 +25,7 @@ def clean_trips(trips: DataFrame) -> DataFrame:
     drop-off check, and repeated rows are kept as often as they occur. The
     columns have their declared types, whatever widths the trip files use.
     """
-    used = T.StructType([TRIP_SCHEMA[name] for name in USED_TRIP_COLUMNS])
-    return (conform(trips.where(clean_trip_filter()), used)
+    return (conform(trips.where(clean_trip_filter()), USED_TRIP_SCHEMA)
             .withColumns({
                 "pickup_zone": F.col("PULocationID"),
                 "pickup_hour": hour_floor("tpep_pickup_datetime"),

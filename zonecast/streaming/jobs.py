@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.functions.predicates import clean_trip_filter
 from zonecast.functions.time import ntz, wallclock_micros
-from zonecast.operators.cleaning import CLEAN_TRIP_COLUMNS, clean_trips, quarantined_trips
+from zonecast.operators.cleaning import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, clean_trips, quarantined_trips
 from zonecast.operators.features import model_table
 from zonecast.operators.panel import sums_to_panel, zone_hour_demand
 from zonecast.operators.rankings import hotspots
@@ -58,7 +58,7 @@ def clean_trips_stream(spark: SparkSession, folder: str, out: str, glob: str | N
     for q in start_clean_trips(stream, os.path.join(out, "clean"),
                                os.path.join(out, "quarantine"), os.path.join(out, "checkpoints")):
         _run(q)
-    return spark.read.parquet(os.path.join(out, "clean")).select(*CLEAN_TRIP_COLUMNS)
+    return spark.read.schema(CLEAN_TRIP_SCHEMA).parquet(os.path.join(out, "clean")).select(*CLEAN_TRIP_COLUMNS)
 
 
 # ---- the live panel ----------------------------------------------------------
