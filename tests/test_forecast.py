@@ -7,7 +7,7 @@ import pytest
 from helpers import hourly_panel
 from zonecast.models import forecast
 from zonecast.models.arima import exact_innovations, exact_neg_loglik, fit_arima
-from zonecast.models.seasonal import DAY_US, fit_seasonal
+from zonecast.models.seasonal import DAY_US, fit_seasonal, penalised_least_squares, remaining_subgradient
 from zonecast.plans.reports import top_zone_forecast
 
 
@@ -24,6 +24,31 @@ def test_seasonal_recovers_line_and_cycles():
     assert np.allclose(total, trend + daily + weekly)
 
 
+def test_change_points_lie_at_evenly_spaced_rows():
+    """Hours with gaps: candidates follow the row numbers, not the clock."""
+    rng = np.random.default_rng(4)
+    hours = np.sort(rng.choice(2000, 400, replace=False))
+    ts = hours * 3_600_000_000.0
+    demand = 10.0 + np.maximum(np.arange(400) - 200, 0) + rng.normal(size=400)
+    fit = fit_seasonal(ts, demand)
+    rows = [round(i * 319 / 25) for i in range(1, 26)]
+    assert np.allclose(fit.cps, (hours[rows] - hours[0]) / (hours[-1] - hours[0]))
+    assert fit.converged
+    assert len(fit_seasonal(ts[:20], demand[:20]).cps) == 15
+
+
+def test_penalised_least_squares_stops_only_at_the_optimum():
+    rng = np.random.default_rng(5)
+    x = np.cumsum(rng.normal(size=(60, 12)), axis=0)  # strongly correlated columns
+    hessian, target = x.T @ x + 0.01 * np.eye(12), x.T @ (x[:, 3] - 2 * x[:, 7] + rng.normal(size=60))
+    l1 = np.where(np.arange(12) < 2, 0.0, 40.0)
+    value = lambda b: b @ hessian @ b / 2 - target @ b + l1 @ np.abs(b)
+    best, reached = penalised_least_squares(hessian, target, l1, np.zeros(12))
+    assert reached and remaining_subgradient(best, hessian @ best - target, l1) < 1e-4
+    assert all(value(best) <= value(best + rng.normal(size=12) * 10.0 ** -k) for k in range(6) for _ in range(50))
+    assert not penalised_least_squares(hessian, target, l1, np.zeros(12), rounds=1)[1]
+
+
 def _psi(phi, theta, k=4):
     psi = [1.0]
     for j in range(1, k + 1):
