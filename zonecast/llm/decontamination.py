@@ -4,7 +4,8 @@ Fixed masks select some of the next few words and ignore the others. The hash of
 words is a seed; documents and benchmark items that share a seed are aligned there. The words
 of the item are then compared with those of the document around the hit, position by
 position (as rows, since one document may have very many hits), and the positions that agree are counted over all alignments of the two, so that
-neither substituted nor left-out words hide a passage. Everything is a column expression.
+neither substituted nor left-out words hide a passage. Short items, in which a substitution leaves
+few words side by side, have shorter masks besides. Everything is a column expression.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from zonecast.config import table_path
 from zonecast.llm.components import stored
 
 MASKS = ("11111", "1101011")
+SHORT_MASKS = ("1111", "11011")  # one of them fits around any one substitution in a short item
+SHORT_ITEM = 9
+LEAST_WORDS = 5
 OVERLAP = 0.8
 LONG_RUN = 13
 SEEDS_PER_PASS = 2_000_000  # of 24 bytes each: what a pass over the documents broadcasts at most
@@ -26,18 +30,18 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
-def seeds(rows: DataFrame, words_col: str, at_col: str) -> DataFrame:
-    """The other columns of ``rows`` with the seeds of all masks at each position of the words.
+def seeds(rows: DataFrame, words_col: str, at_col: str, masks: tuple[str, ...] = MASKS) -> DataFrame:
+    """The other columns of ``rows`` with the seeds of all ``masks`` at each position of the words.
 
     The words from each position on stand side by side in one row, so that the hashes are
     plain column expressions. Near the end of a text, masks select fewer words.
     """
-    span = max(map(len, MASKS))
+    span = max(map(len, masks))
     side_by_side = F.arrays_zip(*[F.slice(words_col, k + 1, 2**31 - 1).alias(f"w{k}") for k in range(span)])
     others = [c for c in rows.columns if c != words_col]
     at_each = rows.select(*others, F.posexplode(side_by_side).alias(at_col, "word"))
-    masked = [F.xxhash64(F.lit(number), *[F.col(f"word.w{k}") for k, sign in enumerate(mask) if sign == "1"])
-              for number, mask in enumerate(MASKS)]
+    masked = [F.xxhash64(F.lit(int(mask, 2)), *[F.col(f"word.w{k}") for k, sign in enumerate(mask) if sign == "1"])
+              for mask in masks]
     return at_each.select(*others, at_col, F.explode(F.array(*masked)).alias("seed"))
 
 
@@ -54,11 +58,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     items = stored(benchmark.where(F.col(item_text_col).isNotNull()).select(
         F.col(item_col).alias("item"), F.filter(words_of(F.col(item_text_col)), lambda word: word != "").alias("item_words"))
-        .where(F.size("item_words") >= len(MASKS[0])), "benchmark")
-    item_seeds = seeds(items, "item_words", "item_at").join(items, "item").where(
-        F.col("item_at") <= F.size("item_words") - len(MASKS[0])).select("item", "item_at", "seed")
+        .where(F.size("item_words") >= LEAST_WORDS), "benchmark")
+    short = items.where(F.size("item_words") <= SHORT_ITEM)
+    masks = MASKS if short.isEmpty() else MASKS + SHORT_MASKS
+
+    def seeds_of(some: DataFrame, masks: tuple[str, ...], least: int) -> DataFrame:
+        """Seeds with at least so many words of the item from their position on."""
+        return seeds(some, "item_words", "item_at", masks).join(some, "item").where(
+            F.col("item_at") <= F.size("item_words") - least).select("item", "item_at", "seed")
+
+    item_seeds = seeds_of(items, MASKS, LEAST_WORDS)
+    for mask in masks[len(MASKS):]:
+        item_seeds = item_seeds.union(seeds_of(short, (mask,), len(mask)))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    positions = seeds(rows.select("id", words_of(F.col("text")).alias("words")), "words", "at")
+    positions = seeds(rows.select("id", words_of(F.col("text")).alias("words")), "words", "at", masks)
     passes = max(1, -(-item_seeds.count() // SEEDS_PER_PASS))
     hits = None
     for number in range(passes):

@@ -3,8 +3,8 @@
 Labelled texts show which words, and which beginnings of words, are far more frequent in
 toxic texts. Their trie is intersected with Levenshtein automata: the result is one
 deterministic automaton that reads each word once and says which term it is, exactly or with
-one letter changed, missing or added. A term with quotation marks close on both sides counts
-as quoted and weighs little. A logistic model sets the weight of all terms against the length
+one letter changed, missing or added. A term between an opening and a closing quotation mark,
+both close to it, counts as quoted and weighs little. A logistic model sets the weight of all terms against the length
 of the text.
 """
 
@@ -36,6 +36,7 @@ QUOTE_WINDOW = 40
 STRONG = 4.0
 FEATURES = 6
 QUOTES = "\"“”„«»‹›‘’"
+SPACED_OPENING, SPACED_CLOSING = "«‹", "»›"  # French sets a space inside these marks
 DEAD = 0
 
 
@@ -127,6 +128,32 @@ def compile_terms(terms: dict[str, float], stems: dict[str, float]) -> Automaton
     return Automaton(alphabet, np.array(rows, np.int32), np.array(exact), np.array(fuzzy))
 
 
+def quotation_marks(codes: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of quotation marks, and which of them can open and which can close a quotation.
+
+    ``inside`` tells which characters belong to words, ``starts`` where the texts begin and end.
+
+    Languages use the same marks either way, so the neighbours decide: an opening mark has no
+    letter before it and no space after it, a closing one the reverse. A mark between letters
+    is an apostrophe and left out.
+    """
+    among = lambda signs, found: np.isin(found, [ord(c) for c in signs])
+    marks = np.flatnonzero(among(QUOTES, codes))
+    space = among(" \t\n\v\f\r\u00a0\u202f", codes)
+
+    def beside(step: int, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether a letter, and whether a space or the edge of the text, is next to each mark."""
+        at = np.clip(marks + step, 0, len(codes) - 1)
+        return inside[at] & ~edge, space[at] | edge
+
+    letter_before, space_before = beside(-1, np.isin(marks, starts))
+    letter_after, space_after = beside(1, np.isin(marks + 1, starts))
+    opens = ~letter_before & (~space_after | among(SPACED_OPENING, codes[marks]))
+    closes = ~letter_after & (~space_before | among(SPACED_CLOSING, codes[marks]))
+    kept = ~(letter_before & letter_after)
+    return marks[kept], opens[kept], closes[kept]
+
+
 class Scanner:
     """Measures texts with an automaton."""
 
@@ -164,15 +191,16 @@ class Scanner:
             ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut[1:])) + 1
             state = self._matched(self.kinds[codes], begins, ends)
             exact, fuzzy = self.automaton.exact[state], self.automaton.fuzzy[state]
-            marks = np.flatnonzero(np.isin(codes, [ord(c) for c in QUOTES]))
+            marks, opens, closes = quotation_marks(codes, inside, starts)
             quoted = np.zeros(len(begins), bool)
             hits = np.flatnonzero((exact > ORDINARY) | (fuzzy > 0))
             if len(marks):
                 row = np.searchsorted(starts, begins[hits], side="right")
                 k = np.searchsorted(marks, begins[hits])
-                left, right = marks[np.maximum(k - 1, 0)], marks[np.minimum(k, len(marks) - 1)]
+                last, next_ = np.maximum(k - 1, 0), np.minimum(k, len(marks) - 1)
+                left, right = marks[last], marks[next_]
                 low, high = np.maximum(begins[hits] - QUOTE_WINDOW, starts[row - 1]), np.minimum(ends[hits] + QUOTE_WINDOW, starts[row])
-                quoted[hits] = (k > 0) & (k < len(marks)) & (left >= low) & (right < high)
+                quoted[hits] = (k > 0) & (k < len(marks)) & opens[last] & closes[next_] & (left >= low) & (right < high)
             at = np.searchsorted(begins, starts)
             weight = (exact + MISSPELLED * fuzzy) * np.where(quoted, QUOTED, 1.0)
             total = np.diff(np.append(0.0, np.cumsum(weight))[at])
