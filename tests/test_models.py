@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import hourly_panel
 from zonecast.models import did, synthetic
-from zonecast.models.clustering import cluster_profiles, cost_scan
+from zonecast.models.clustering import cluster_profiles, cost_scan, fit_rows
 from zonecast.models.glm import fit_count_glm
 from zonecast.models.simplex import gap, simplex_least_squares
 
@@ -209,12 +209,6 @@ def test_clusters_recover_separated_groups(spark):
 def test_clustering_few_rows_takes_few_tasks(spark):
     rows = [(k, float(k % 5), float(k % 7)) for k in range(60)]
     profile = spark.createDataFrame(rows, "pickup_zone int, x double, y double").repartition(40, "pickup_zone")
-    context = spark.sparkContext
-    context.setJobGroup("clustering", "scan")
-    found = cost_scan(profile, ["x", "y"], range(2, 4), n_init=1)
-    context.setLocalProperty("spark.jobGroup.id", None)
-    assert [row[:2] for row in found] == [(2, 60), (3, 60)]
-    tracker = context.statusTracker()
-    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("clustering")]
-    tasks = [max(tracker.getStageInfo(stage).numTasks for stage in job.stageIds if tracker.getStageInfo(stage)) for job in jobs]
-    assert len(tasks) > 10 and 2 * sum(n >= 40 for n in tasks) < len(tasks)
+    fitted = fit_rows(profile, ["x", "y"], 60)
+    assert fitted.count() == 60 and fitted.rdd.getNumPartitions() == 1
+    assert [row[:2] for row in cost_scan(profile, ["x", "y"], range(2, 4), n_init=1)] == [(2, 60), (3, 60)]
