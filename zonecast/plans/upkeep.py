@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from zonecast.config import DEFAULT_TRAIN_CUTOFF, source_folder, table_path
 from zonecast.functions.time import ntz
 from zonecast.models import trees
+from zonecast.models.forest import cut_back
 from zonecast.operators.cleaning import clean_trips
 from zonecast.operators.features import WARM_UP, calendar_features, history_features, model_table
 from zonecast.operators.panel import zone_hour_demand
@@ -98,7 +99,7 @@ def tune_demand_model(spark: SparkSession, data_dir: str, depths=(4, 8, 12), fea
     """Compare settings of the random forest on the last training days; refit, save and test the best.
 
     Every day is predicted by a forest trained on all hours before it. ``settings`` replace those
-    of the forest that are not tuned.
+    of the forest that are not tuned. Forests that differ only in depth are one fit, cut back.
     """
     train, test = time_split(common.materialized_model_data(spark, data_dir), cutoff)
     train = train.persist()
@@ -108,19 +109,22 @@ def tune_demand_model(spark: SparkSession, data_dir: str, depths=(4, 8, 12), fea
         return trees.fit_or_load("random_forest", rows, TREE_FEATURES, save_path=save_path, maxDepth=depth,
                                  featureSubsetStrategy=str(tried), **settings)
 
-    def validate(case) -> tuple[int, float]:
-        (depth, tried), day = case
+    def validate(case) -> dict[tuple[int, int], tuple[int, float]]:
+        tried, day = case
         begin = dt.datetime.fromisoformat(day)
         earlier, rest = time_split(train, day)
         rows = rest.where(F.col("pickup_hour") < ntz(begin + dt.timedelta(days=1)))
-        return (0, 0.0) if earlier.isEmpty() or rows.isEmpty() else _squared_errors(forest(earlier, depth, tried), rows)
+        if earlier.isEmpty() or rows.isEmpty():
+            return {}
+        assembler, deepest = forest(earlier, max(depths), tried).stages
+        return {(depth, tried): _squared_errors(PipelineModel([assembler, cut_back(deepest, depth)]), rows) for depth in depths}
 
     # fits are independent; from several threads their small jobs share the cores
     with ThreadPoolExecutor(len(days)) as pool:
-        found = list(pool.map(validate, itertools.product(grid, days)))
+        found = list(pool.map(validate, itertools.product(features_tried, days)))
     rows = []
-    for k, setting in enumerate(grid):
-        n, squares = map(sum, zip(*found[k * len(days):(k + 1) * len(days)]))
+    for setting in grid:
+        n, squares = map(sum, zip((0, 0.0), *[errors[setting] for errors in found if setting in errors]))
         rows.append((*setting, n, math.sqrt(squares / n) if n else None))
     rows.sort(key=lambda row: (row[3] is None, row[3] or 0.0, row[0], row[1]))
     error = None
